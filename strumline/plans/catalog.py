@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strumline import schemas
 from strumline.functions.paths import stage_path as build_stage_path
 from strumline.operators import catalog as cat
+from strumline.session import cut_lineage
 from strumline.sources.catalog import CatalogStore, read_catalog as read_catalog_path
 from strumline.sources.tables import read_table, table_path
 
@@ -46,8 +47,7 @@ def merge_into_store(spark: SparkSession, candidates: DataFrame, store: CatalogS
     """
     current = store.read()
     _, high = store.state()
-    merged = cat.merge_candidates(candidates, current, high_water=high).cache()
-    merged.count()
+    merged = cut_lineage(cat.merge_candidates(candidates, current, high_water=high))
     store.append(cat.as_catalog_rows(merged), kind="merge")
     return merged
 
@@ -73,11 +73,10 @@ def append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_strict_into_store(spark: SparkSession, candidates: DataFrame, store: CatalogStore) -> DataFrame:
     """Append the whole valid batch, or nothing when any row conflicts; returns the conflicts."""
     current = store.read()
-    conflicts = cat.strict_conflicts(candidates, current).cache()
+    conflicts = cut_lineage(cat.strict_conflicts(candidates, current))
     if conflicts.isEmpty():
         _, high = store.state()
-        rows = cat.strict_batch(candidates, current, high_water=high).cache()
-        rows.count()
+        rows = cut_lineage(cat.strict_batch(candidates, current, high_water=high))
         store.append(cat.as_catalog_rows(rows), kind="strict")
     return conflicts
 
@@ -90,9 +89,8 @@ def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_from_store(spark: SparkSession, requests: DataFrame, store: CatalogStore) -> DataFrame:
     """Delete rows by internal id into a new table version; the high-water id is kept."""
     current = store.read()
-    report = cat.delete_report(current, requests).cache()
-    report.count()
-    store.replace(cat.without_ids(current, requests), kind="delete")
+    report = cut_lineage(cat.delete_report(current, requests))
+    store.replace(cut_lineage(cat.without_ids(current, requests)), kind="delete")
     return report
 
 

@@ -13,7 +13,7 @@ from strumline.operators import files as fo
 from strumline.operators import images as io
 from strumline.operators.catalog import max_issued_id
 from strumline.operators.ingest import STATUS_COLUMNS, ingest_statuses, new_catalog_rows
-from strumline.session import scratch_path
+from strumline.session import cut_lineage, scratch_path
 from strumline.sources.catalog import CatalogStore
 from strumline.sources.tables import read_table
 
@@ -125,9 +125,8 @@ def ingest_into_store(spark: SparkSession, files: DataFrame, store: CatalogStore
     """
     current = store.read()
     _, high = store.state()
-    statuses = ingest_statuses(files, current).cache()
-    statuses.count()
-    store.append(new_catalog_rows(statuses, max_issued_id(current, high)), kind="ingest")
+    statuses = cut_lineage(ingest_statuses(files, current))
+    store.append(cut_lineage(new_catalog_rows(statuses, max_issued_id(current, high))), kind="ingest")
     if rejects_path:
         statuses.where(F.col("status") == "rejected").select(
             "path", F.lit("unreadable or empty image header").alias("reason"), "image_hash", "length"
@@ -155,3 +154,14 @@ def profile_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
     subs = read_table(spark, data_dir, "submissions").where(F.col("camera_bytes").isNotNull())
     return frame_profiles(subs)
+
+
+def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode each stored image and turn it into the classifier's 3x224x224 input
+    tensor. Files whose stored bytes cannot be decoded (no codec installed, truncated
+    or non-image content) get ``decoded`` false and a NULL tensor."""
+    from strumline.operators.models import decode_bytes, preprocess
+
+    files = _files(spark, data_dir).select("path", "content")
+    tensors = preprocess(decode_bytes(files, "content").drop("content"))
+    return tensors.select("path", F.col("image").isNotNull().alias("decoded"), F.size("tensor").alias("tensor_size"), "tensor")

@@ -3,16 +3,40 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (once per application).
+
+    Jobs with pandas UDFs or ``mapInPandas`` run package code on executors; when the
+    package is not installed there, a zip of it is added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = Path(__file__).resolve().parent
+    staging = tempfile.mkdtemp(prefix="strumline-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "strumline"), "zip", root_dir=pkg_dir.parent, base_dir=pkg_dir.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; every timestamp rule here is defined in UTC."""
+    """Prepare a session for these jobs: UTC time zone (every timestamp rule here is
+    defined in UTC) and the package shipped to the Python workers."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
