@@ -3,7 +3,7 @@ from scored submissions, and serialising them back into log-service messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strumline import schemas
@@ -17,37 +17,8 @@ def _in_unit(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (c >= 0.0) & (c <= 1.0)
 
 
-def event_checks(ev: Column, raw: Column, nested_raw: Column) -> list[tuple[str, Column]]:
-    """(field name, passes) for every field rule of an inference event.
-
-    ``ev`` is the message parsed with the event schema, ``raw`` the top-level object as
-    a text map (to tell an absent or NULL field from a present one of the wrong type)
-    and ``nested_raw`` the probabilities object as a text map.
-    """
-    ts = ev["image_capture_timestamp"]
-    checks: list[tuple[str, Column]] = [
-        ("image_capture_timestamp", has_zone(ts) & ts.try_cast("timestamp").isNotNull()),
-    ]
-    checks += [(name, ev[name].isNotNull()) for name in _STRING_FIELDS]
-    checks += [
-        ("image_width_px", ev["image_width_px"] >= 1),
-        ("image_height_px", ev["image_height_px"] >= 1),
-        ("image_file_size_bytes", ev["image_file_size_bytes"] >= 0),
-        ("num_channels", raw["num_channels"].isNull() | ev["num_channels"].between(1, 4)),
-        ("predicted_class", ev["predicted_class"].isin(list(schemas.CLASSES))),
-        ("confidence_score", _in_unit(ev["confidence_score"])),
-        (f"{PROBS}.acoustic", _in_unit(ev[PROBS]["acoustic"])),
-        (f"{PROBS}.electric", _in_unit(ev[PROBS]["electric"])),
-        (f"{PROBS}.not_guitar", nested_raw["not_guitar"].isNull() | _in_unit(ev[PROBS]["not_guitar"])),
-        (
-            "inference_latency_ms",
-            ev["inference_latency_ms"].isNotNull() & ~F.isnan(ev["inference_latency_ms"]) & (ev["inference_latency_ms"] >= 0.0),
-        ),
-    ]
-    return checks
-
-
 def _failing(checks: list[tuple[str, Column]]) -> Column:
+    """Sorted, distinct names of the failing checks (each check is True when it passes)."""
     flagged = F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in checks])
     return F.array_sort(F.array_distinct(F.array_compact(flagged)))
 
@@ -76,20 +47,92 @@ def typed_event_errors(df: DataFrame) -> Column:
     return _failing(checks)
 
 
+# Top-level fields of a shipped event message, in message order.
+MESSAGE_FIELDS = [
+    "event_id",
+    "image_capture_timestamp",
+    "session_id",
+    "model_version",
+    "image_filename",
+    "image_hash",
+    "image_width_px",
+    "image_height_px",
+    "image_format",
+    "image_file_size_bytes",
+    "num_channels",
+    "predicted_class",
+    "confidence_score",
+    PROBS,
+    "inference_latency_ms",
+    "input_method",
+]
+PROB_FIELDS = ["acoustic", "electric", "not_guitar"]
+
+
+def parse_messages(lines: DataFrame) -> DataFrame:
+    """Split each message into typed event columns with one JSON pass per object.
+
+    ``json_tuple`` reads all top-level fields at once (and the probabilities object in
+    a second, small pass); being a generator, it also keeps filters on the parsed
+    fields above the parse instead of re-parsing the text per field. Adds
+    ``is_object`` (the message is a JSON object), the typed fields (``m_<name>``) and
+    ``ts_text``; present-but-mistyped numbers become NULL.
+    """
+    top = lines.select(
+        "*",
+        F.json_object_keys("message").isNotNull().alias("is_object"),
+        F.json_tuple("message", *MESSAGE_FIELDS).alias(*[f"j_{f}" for f in MESSAGE_FIELDS]),
+    )
+    nested = top.select("*", F.json_tuple(f"j_{PROBS}", *PROB_FIELDS).alias(*[f"jp_{f}" for f in PROB_FIELDS]))
+    ints = {"image_width_px": "int", "image_height_px": "int", "image_file_size_bytes": "bigint", "num_channels": "int"}
+    doubles = ["confidence_score", "inference_latency_ms"]
+    cols = [F.col(c) for c in lines.columns] + [F.col("is_object"), F.col("j_num_channels").alias("raw_num_channels")]
+    for f in MESSAGE_FIELDS:
+        if f == PROBS:
+            continue
+        j = F.col(f"j_{f}")
+        if f in ints:
+            cols.append(j.try_cast(ints[f]).alias(f"m_{f}"))
+        elif f in doubles:
+            cols.append(j.try_cast("double").alias(f"m_{f}"))
+        else:
+            cols.append(j.alias(f"m_{f}"))
+    for f in PROB_FIELDS:
+        cols.append(F.col(f"jp_{f}").try_cast("double").alias(f"m_prob_{f}"))
+        cols.append(F.col(f"jp_{f}").alias(f"raw_prob_{f}"))
+    return nested.select(*cols)
+
+
 def validate_log_lines(lines: DataFrame) -> DataFrame:
-    """Parse each log line's message and add ``ev`` (parsed struct), ``event_id``,
-    ``valid`` and ``errors`` (sorted failing field names; ['message'] when the message
-    is not a JSON object)."""
-    raw = F.from_json("message", "map<string,string>")
-    parsed = lines.withColumn("_raw", raw).withColumn("ev", F.from_json("message", schemas.EVENT_MESSAGE))
-    nested = F.from_json(F.col("_raw")[PROBS], "map<string,string>")
-    checks = event_checks(F.col("ev"), F.col("_raw"), F.coalesce(nested, F.create_map().cast("map<string,string>")))
-    errors = F.when(F.col("_raw").isNull(), F.array(F.lit("message"))).otherwise(_failing(checks))
+    """Parse each log line's message and add the typed fields, ``event_id``, ``valid``
+    and ``errors`` (sorted failing field names; ['message'] when the message is not a
+    JSON object)."""
+    parsed = parse_messages(lines)
+    ts = F.col("m_image_capture_timestamp")
+    checks = [
+        ("image_capture_timestamp", has_zone(ts) & ts.try_cast("timestamp").isNotNull()),
+        *[(name, F.col(f"m_{name}").isNotNull()) for name in _STRING_FIELDS],
+        ("image_width_px", F.col("m_image_width_px") >= 1),
+        ("image_height_px", F.col("m_image_height_px") >= 1),
+        ("image_file_size_bytes", F.col("m_image_file_size_bytes") >= 0),
+        ("num_channels", F.col("raw_num_channels").isNull() | F.col("m_num_channels").between(1, 4)),
+        ("predicted_class", F.col("m_predicted_class").isin(list(schemas.CLASSES))),
+        ("confidence_score", _in_unit(F.col("m_confidence_score"))),
+        (f"{PROBS}.acoustic", _in_unit(F.col("m_prob_acoustic"))),
+        (f"{PROBS}.electric", _in_unit(F.col("m_prob_electric"))),
+        (f"{PROBS}.not_guitar", F.col("raw_prob_not_guitar").isNull() | _in_unit(F.col("m_prob_not_guitar"))),
+        (
+            "inference_latency_ms",
+            F.col("m_inference_latency_ms").isNotNull()
+            & ~F.isnan("m_inference_latency_ms")
+            & (F.col("m_inference_latency_ms") >= 0.0),
+        ),
+    ]
+    errors = F.when(~F.col("is_object"), F.array(F.lit("message"))).otherwise(_failing(checks))
     return (
         parsed.withColumn("errors", errors)
         .withColumn("valid", F.size("errors") == 0)
-        .withColumn("event_id", F.when(F.col("_raw").isNotNull(), F.col("ev.event_id")))
-        .drop("_raw")
+        .withColumn("event_id", F.when(F.col("is_object"), F.col("m_event_id")))
     )
 
 
@@ -100,26 +143,30 @@ def env_of(tags) -> Column:
 
 
 def typed_events(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Flatten valid parsed lines into the typed event columns (defaults applied)."""
-    ev = F.col("ev")
+    """Typed event columns of parsed lines, with defaults applied."""
+
+    def m(field: str) -> Column:
+        return F.col(f"m_{field}")
+
     return checked.select(
-        ev["event_id"].alias("event_id"),
-        ev["image_capture_timestamp"].try_cast("timestamp").alias("image_capture_timestamp"),
-        *[ev[n].alias(n) for n in ("session_id", "model_version", "image_filename", "image_hash")],
-        ev["image_width_px"].alias("image_width_px"),
-        ev["image_height_px"].alias("image_height_px"),
-        ev["image_format"].alias("image_format"),
-        ev["image_file_size_bytes"].alias("image_file_size_bytes"),
-        F.coalesce(ev["num_channels"], F.lit(3)).alias("num_channels"),
-        ev["predicted_class"].alias("predicted_class"),
-        ev["confidence_score"].alias("confidence_score"),
-        ev[PROBS]["acoustic"].alias("prob_acoustic"),
-        ev[PROBS]["electric"].alias("prob_electric"),
-        F.coalesce(ev[PROBS]["not_guitar"], F.lit(0.0)).alias("prob_not_guitar"),
-        ev["inference_latency_ms"].alias("inference_latency_ms"),
-        ev["input_method"].alias("input_method"),
+        F.col("event_id"),
+        m("image_capture_timestamp").try_cast("timestamp").alias("image_capture_timestamp"),
+        *[m(n).alias(n) for n in ("session_id", "model_version", "image_filename", "image_hash")],
+        m("image_width_px").alias("image_width_px"),
+        m("image_height_px").alias("image_height_px"),
+        m("image_format").alias("image_format"),
+        m("image_file_size_bytes").alias("image_file_size_bytes"),
+        F.coalesce(m("num_channels"), F.lit(3)).alias("num_channels"),
+        m("predicted_class").alias("predicted_class"),
+        m("confidence_score").alias("confidence_score"),
+        m("prob_acoustic").alias("prob_acoustic"),
+        m("prob_electric").alias("prob_electric"),
+        F.coalesce(m("prob_not_guitar"), F.lit(0.0)).alias("prob_not_guitar"),
+        m("inference_latency_ms").alias("inference_latency_ms"),
+        m("input_method").alias("input_method"),
         F.col("received_at"),
         env_of("ddtags").alias("env"),
+        F.coalesce(F.col("ddtags"), F.lit("")).alias("_tags"),
         *[F.col(k) for k in keep],
     )
 
@@ -127,15 +174,14 @@ def typed_events(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def first_delivery(typed: DataFrame) -> DataFrame:
     """One row per ``event_id``: the earliest ``received_at``, then the smallest message.
 
-    The choice is a ``min`` over a struct led by those two keys, which Spark reduces
-    map-side before the shuffle, so an event delivered many times costs one row per
-    partition rather than piling up in one task.
+    The winning delivery key is a partial ``min`` per id (reduced map-side), and the
+    lines are kept by a semi-join on that key. Lines left with the same key are the
+    same delivery, so keeping any one of them is deterministic.
     """
-    rest = [c for c in schemas.EVENT_COLUMNS if c not in ("event_id", "received_at")]
-    best = typed.groupBy("event_id").agg(F.min(F.struct("received_at", "message", *rest)).alias("_b"))
-    return best.select("event_id", *[F.col("_b")[c].alias(c) for c in schemas.EVENT_COLUMNS if c != "event_id"]).select(
-        *schemas.EVENT_COLUMNS
-    )
+    first = typed.groupBy("event_id").agg(F.min(F.struct("received_at", "message", "_tags")).alias("_k"))
+    keys = first.select("event_id", F.col("_k.received_at").alias("received_at"), F.col("_k.message").alias("message"), F.col("_k._tags").alias("_tags"))
+    kept = typed.join(keys, ["event_id", "received_at", "message", "_tags"], "left_semi")
+    return kept.dropDuplicates(["event_id"]).select(*schemas.EVENT_COLUMNS)
 
 
 def load_events(lines: DataFrame) -> DataFrame:

@@ -31,11 +31,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Prepare a session for these jobs: UTC time zone (every timestamp rule here is
-    defined in UTC) and the package shipped to the Python workers."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Prepare a session for these jobs.
+
+    * UTC time zone: every timestamp rule here is defined in UTC.
+    * No constraint propagation: the validators build wide CASE/array expressions, and
+      inferring constraints from them made planning take seconds per query while
+      adding no useful filter.
+    * The package is shipped to the Python workers.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     ship_package(spark)
     return spark
 

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strumline import schemas
-from strumline.session import use_utc
+from strumline.session import prepare_session
 
 META_SCHEMA = "version int, high_water bigint, kind string, rows bigint"
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read catalog rows with the declared schema; an absent table reads as empty."""
-    use_utc(spark)
+    prepare_session(spark)
     try:
         df = spark.read.schema(schemas.CATALOG).parquet(path)
     except AnalysisException as err:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strumline import schemas
-from strumline.session import use_utc
+from strumline.session import prepare_session
 
 _DECLARED = {
     "image_files": schemas.FILES,
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Declaring the schema keeps the scan from inferring types and lets Catalyst push
     column pruning and filters into the Parquet reader.
     """
-    use_utc(spark)
+    prepare_session(spark)
     schema = _DECLARED[name]
     df = spark.read.schema(schema).parquet(table_path(data_dir, name))
     return df.select([F.col(f.name) for f in schema.fields])
