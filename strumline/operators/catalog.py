@@ -294,18 +294,21 @@ def count_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.select("source", "label", F.coalesce("images", F.lit(0)).cast("long").alias("images"))
 
 
-PAGE_SORT = [F.desc("ingested_at"), F.desc("id")]
+def newest_first() -> list[Column]:
+    """Catalog page order: newest ``ingested_at`` first, ties by larger id."""
+    return [F.desc("ingested_at"), F.desc("id")]
+
 # Pages up to this many rows are cut with a top-k; longer ones rank the whole table.
 _TOPK_LIMIT = 100_000
 
 
-def page(catalog: DataFrame, limit: int | None = None, offset: int = 0, order: Iterable[Column] = PAGE_SORT) -> DataFrame:
+def page(catalog: DataFrame, limit: int | None = None, offset: int = 0, order: Iterable[Column] | None = None) -> DataFrame:
     """One page newest first, with ``position`` = 1-based place in the page.
 
     ``offset <= 0`` skips nothing; ``limit`` 0 returns nothing; ``None`` or negative
     returns all remaining rows.
     """
-    order = list(order)
+    order = list(order) if order is not None else newest_first()
     skip = max(offset or 0, 0)
     if limit is not None and limit < 0:
         limit = None
