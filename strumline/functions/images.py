@@ -83,8 +83,7 @@ def jpeg_frame_of(data: bytes | None):
     return None
 
 
-@F.pandas_udf(JPEG_FRAME)
-def jpeg_frame(content: pd.Series) -> pd.DataFrame:
+def _jpeg_frames(content: pd.Series) -> pd.DataFrame:
     rows = [jpeg_frame_of(b) for b in content]
     return pd.DataFrame(
         {
@@ -95,6 +94,11 @@ def jpeg_frame(content: pd.Series) -> pd.DataFrame:
     )
 
 
+# Marked non-deterministic only so that filters on the profile are not pushed below
+# it; otherwise Spark evaluates the UDF once for the filter and again for the output.
+jpeg_frame = F.pandas_udf(_jpeg_frames, JPEG_FRAME).asNondeterministic()
+
+
 def header_profile(content) -> dict[str, Column]:
     """Format, width, height and channel count read from the header bytes.
 

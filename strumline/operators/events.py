@@ -172,16 +172,15 @@ def typed_events(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def first_delivery(typed: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the earliest ``received_at``, then the smallest message.
+    """One row per ``event_id``: the earliest ``received_at``, then the smallest message
+    (then tags, so the choice is deterministic).
 
-    The winning delivery key is a partial ``min`` per id (reduced map-side), and the
-    lines are kept by a semi-join on that key. Lines left with the same key are the
-    same delivery, so keeping any one of them is deterministic.
+    Event ids are unique per prediction and only repeat through re-delivery, so each
+    window partition holds a handful of lines and no id piles rows into one task; the
+    window needs a single shuffle on ``event_id``.
     """
-    first = typed.groupBy("event_id").agg(F.min(F.struct("received_at", "message", "_tags")).alias("_k"))
-    keys = first.select("event_id", F.col("_k.received_at").alias("received_at"), F.col("_k.message").alias("message"), F.col("_k._tags").alias("_tags"))
-    kept = typed.join(keys, ["event_id", "received_at", "message", "_tags"], "left_semi")
-    return kept.dropDuplicates(["event_id"]).select(*schemas.EVENT_COLUMNS)
+    w = Window.partitionBy("event_id").orderBy("received_at", "message", "_tags")
+    return typed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*schemas.EVENT_COLUMNS)
 
 
 def load_events(lines: DataFrame) -> DataFrame:
