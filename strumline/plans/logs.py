@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strumline.operators import events as ev
 from strumline.operators import monitoring as mon
-from strumline.session import scratch_path
+from strumline.session import cut_lineage, scratch_path
 from strumline.sources import sinks
 from strumline.sources.tables import read_table
 
@@ -41,7 +41,8 @@ def write_events(spark: SparkSession, data_dir: str, log_path: str | None = None
     """Append the valid events to a permanent log partitioned by capture day (existing
     event ids are not written again) and summarise the written log per day."""
     target = log_path or scratch_path(spark, "event-log")
-    sinks.append_new_events(valid_events(spark, data_dir), target, target + "-dead-letter")
+    # Materialise the validated events once; the append plans over them several times.
+    sinks.append_new_events(cut_lineage(valid_events(spark, data_dir)), target, target + "-dead-letter")
     written = spark.read.parquet(target)
     return written.groupBy("day").agg(F.count_distinct("event_id").alias("events"))
 
