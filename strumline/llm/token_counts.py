@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
@@ -27,9 +28,9 @@ from tokenizers import Tokenizer, decoders
 from strumline.session import ship_package
 
 #: Distinct strings whose counts a worker remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
-_ODD = regex.compile(r"[^\t-\r\x20-\x7E\xA0-\xFF]")
+_ODD = re.compile(r"[^\t-\r\x20-\x7E\xA0-\xFF]")
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -62,31 +63,30 @@ class TokenCounter:
 
     def __init__(self, tokenizer: Tokenizer, whole: list[str]):
         self.tokenizer, self.whole = tokenizer, dict.fromkeys(whole, 1)
-        self.split = regex.compile(_pattern(tokenizer)).findall
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.known = dict(self.whole)
+        pattern = _pattern(tokenizer)
+        for kind in "LN":  # the Latin-1 characters of each Unicode property
+            members = "".join(c for c in map(chr, range(256)) if unicodedata.category(c)[0] == kind)
+            pattern = pattern.replace(rf"\p{{{kind}}}", members)
+        self.split = re.compile(pattern).findall
 
     def count(self, texts: list[str | None]) -> list[int]:
-        counts = [0] * len(texts)
+        counts, words = [0] * len(texts), {}
         for i, text in enumerate(texts):
             if text and (_ODD.search(text) or any(s in text for s in self.special)):
                 counts[i] = len(self.tokenizer.encode(text, add_special_tokens=False).ids)
             elif text:
-                counts[i] = self._plain(self.split(text.lower()))
+                words[i] = self.split(text.lower())
+        if len(self.known) > REMEMBERED:
+            self.known = dict(self.whole)
+        new = list(set().union(*words.values()).difference(self.known))
+        merged = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, len(e.ids)) for w, e in zip(new, merged))
+        for i, found in words.items():
+            counts[i] = sum(map(self.known.__getitem__, found))
         return counts
 
-    def _plain(self, words: list[str]) -> int:
-        try:
-            return sum(map(self.known.__getitem__, words))
-        except KeyError:
-            new = list(set(words).difference(self.known))
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = dict(self.whole)
-                new = list(set(words).difference(self.known))
-            merged = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, len(e.ids)) for w, e in zip(new, merged))
-            return sum(map(self.known.__getitem__, words))
-
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add ``name``, the number of tokens of each whole text."""
@@ -104,8 +104,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", name:
             definition, whole = shared.value
             counter = shared.counter = TokenCounter(Tokenizer.from_str(definition), whole)
         counts: list[int] = []
-        for at in range(0, len(column), 256):
-            counts += counter.count(column.slice(at, 256).to_pylist())
+        for at in range(0, len(column), 500):
+            counts += counter.count(column.slice(at, 500).to_pylist())
         return pa.array(counts, pa.int64())
 
     return docs.withColumn(name, count(F.col(text)))
