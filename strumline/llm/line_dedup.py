@@ -1,6 +1,6 @@
 """Remove lines that repeat earlier lines, by an exact set-similarity join.
 
-A line is its set of lower-cased words. Two lines match if the Jaccard similarity of their sets
+A line is its set of lower-cased words between spaces. Two lines match if the Jaccard similarity of their sets
 is at least ``similarity``, and the later line of a match (by document key, then line) is removed.
 Only built-in functions are used:
 
@@ -10,9 +10,9 @@ Only built-in functions are used:
 * A 64-bit parity signature per line bounds from below in how many words two lines differ,
   which rules out most pairs that share a prefix word by chance.
 * Lines of equal sets are reduced to the first before the join.
-* All lines that share a prefix word are first compared with the earliest of them, which settles
-  groups of near copies without expanding their pairs. Only lines that are still there are then
-  compared with all earlier ones.
+* All lines that share one of their rarest words are first compared with the earliest of them,
+  which settles groups of near copies without expanding their pairs. Only lines that are still
+  there are then compared with all earlier ones.
 * What the filters leave is verified on the lines' full word sets.
 
 Rarity is the word count of one of 16,384 hash buckets. Any fixed order gives the same result; a
@@ -37,11 +37,11 @@ SIMILARITY = 0.8
 MIN_CHARS = 20
 
 _BUCKETS = 1 << 14
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_FIRST_WORDS = 6  # prefix words that the comparison with the earliest line uses
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _BETWEEN_WORDS), "")
+    return F.array_remove(F.split(F.lower(line), " "), "")
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:
@@ -74,7 +74,7 @@ def _parity(codes: Column) -> Column:
 
 def _lines(docs: DataFrame, text: str, key: str, min_chars: int) -> DataFrame:
     """Each line that can be removed: where it stands (``at``) and its text."""
-    lines = docs.select(F.col(key).alias("k"), F.xxhash64(F.col(text)).alias("h"), F.posexplode(F.split(F.col(text), "\n")).alias("l", "line"))
+    lines = docs.select(F.col(key).alias("k"), F.hash(F.col(text)).alias("h"), F.posexplode(F.split(F.col(text), "\n")).alias("l", "line"))
     return lines.where(_removable(F.col("line"), min_chars)).select(F.struct("k", "h", "l").alias("at"), "line")
 
 
@@ -89,7 +89,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, key: str, min_chars:
     wanted = with_size_hint(cut_lineage(wanted))
     texts = wanted.select(F.col("at.k").alias("_k"), F.col("at.h").alias("_h")).distinct()
     sources = docs.select(F.col(key), F.col(text)).join(
-        with_size_hint(cut_lineage(texts)), F.col(key).eqNullSafe(F.col("_k")) & (F.xxhash64(F.col(text)) == F.col("_h")), "left_semi"
+        with_size_hint(cut_lineage(texts)), F.col(key).eqNullSafe(F.col("_k")) & (F.hash(F.col(text)) == F.col("_h")), "left_semi"
     )
     lines = _lines(sources, text, key, min_chars).join(wanted, "at").dropDuplicates(["at"])
     sets = cut_lineage(lines.select("at", F.array_distinct(_words(F.col("line"))).alias("words")))
@@ -100,6 +100,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, key: str, min_chars:
     return cut_lineage(both.where(F.col("common") >= similarity * union).select("early", "late"))
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    """A row for each line and prefix word. 32 bits of the word suffice to bring lines together."""
+    return sets.select("at", "n", "sig", F.posexplode("prefix").alias("p", "_word")).select(
+        F.hash("_word").alias("word"), "at", "n", "sig", "p"
+    )
+
+
 def _candidates(left: DataFrame, right: DataFrame, similarity: float) -> DataFrame:
     """Pairs of postings of one word that pass the length and positional filters."""
     side = lambda rows, name: rows.select("word", *(F.col(c).alias(f"{c}_{name}") for c in ("at", "n", "sig", "p")))
@@ -138,15 +145,14 @@ def repeated_lines(
     )
     sets = cut_lineage(lines.groupBy("s1", "s2").agg(F.min(F.struct("at", "n", "sig", "prefix")).alias("x")).select("x.*"))
 
-    postings = sets.select("at", "n", "sig", F.posexplode("prefix").alias("p", "word")).repartition("word")
-    heads = postings.groupBy("word").agg(F.min(F.struct("at", "n", "sig", "p")).alias("x"), F.max("at").alias("last"))
-    heads = heads.where(F.col("x.at") < F.col("last")).select("word", "x.*")
-    shared = cut_lineage(postings.join(heads.select("word"), "word", "left_semi"))
     verify = lambda pairs: _verified(pairs, docs, text, key, min_chars, similarity)
-    first = verify(_candidates(heads, shared, similarity))
-    settled = first.select(F.col("late").alias("at")).distinct()
-    open_ = shared.join(settled, "at", "left_anti")
-    second = verify(_candidates(shared, open_, similarity).join(first, ["early", "late"], "left_anti"))
+    rarest = _postings(sets.withColumn("prefix", F.slice("prefix", 1, _FIRST_WORDS))).repartition("word")
+    heads = rarest.groupBy("word").agg(F.min(F.struct("at", "n", "sig", "p")).alias("x"), F.max("at").alias("last"))
+    heads = heads.where(F.col("x.at") < F.col("last")).select("word", "x.*")
+    first = verify(_candidates(heads, rarest, similarity))
+    settled = with_size_hint(cut_lineage(first.select(F.col("late").alias("at")).distinct()))
+    still = _postings(sets.join(settled, "at", "left_anti"))
+    second = verify(_candidates(_postings(sets), still, similarity).join(first, ["early", "late"], "left_anti"))
 
     links = first.unionByName(second)
     late = links.select(F.col("late").alias("at")).distinct()
@@ -158,7 +164,7 @@ def repeated_lines(
     numbers = F.transform(all_lines, lambda x, i: F.when(_removable(x, min_chars), i))
     found = docs.select(
         F.col(key),
-        F.xxhash64(F.col(text)).alias("text_hash"),
+        F.hash(F.col(text)).alias("text_hash"),
         F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"),
         F.coalesce(F.array_compact(numbers), F.array().cast("array<int>")).alias("_lines"),
     )
@@ -175,7 +181,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     """``docs`` without their repeated lines; documents of which no word is left go."""
     found = repeated_lines(docs, text, key, **options).where(F.size("removed") > 0)
     found = found.select(F.col(key).alias("_k"), F.col("text_hash").alias("_h"), "removed").dropDuplicates(["_k", "_h"])
-    same = F.col(key).eqNullSafe(F.col("_k")) & (F.xxhash64(F.col(text)) == F.col("_h"))
+    found = with_size_hint(cut_lineage(found))
+    same = F.col(key).eqNullSafe(F.col("_k")) & (F.hash(F.col(text)) == F.col("_h"))
     rest = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("removed", i))
     joined = docs.join(found, same, "left").withColumn(text, F.when(F.col("removed").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n")))
     return joined.where(F.col("removed").isNull() | F.col(text).rlike(PLAIN_WORD)).select(*docs.columns)

@@ -116,16 +116,12 @@ def cutoffs(measured: DataFrame, lang: str, source: str, reach: float, min_group
 
     own = fences(per_source, "s_")
     by_lang = fences(per_source.groupBy("_lang").agg(*merged), "l_").withColumnRenamed("_lang", "_l")
-    corpus = fences(per_source.groupBy(F.lit(0).alias("_all")).agg(*merged), "c_").withColumn("_one", F.lit(0))
-    joined = (
-        own.join(by_lang, F.col("_lang").eqNullSafe(F.col("_l")), "left")
-        .withColumn("_one", F.lit(0))
-        .join(corpus, "_one", "left")
-    )
+    corpus = fences(per_source.agg(*merged), "").first()
+    joined = own.join(by_lang, F.col("_lang").eqNullSafe(F.col("_l")), "left")
     pick = lambda r: (
         F.when(F.col("s_n") >= min_group, F.col(f"s_{r}"))
         .when(F.col("l_n") >= min_group, F.col(f"l_{r}"))
-        .otherwise(F.col(f"c_{r}"))
+        .otherwise(F.lit(corpus[r]).cast("double"))
     )
     return cut_lineage(joined.select("_lang", "_source", *(pick(r).alias(f"max_{r}") for r in RULES)))
 
