@@ -7,8 +7,8 @@ Only built-in functions are used:
 * Words are ordered by rarity in the corpus. Two sets that match must share a word among the
   first few of each (prefix filter), at positions that leave enough words after them
   (positional filter), and must have similar sizes (length filter).
-* A 64-bit parity signature per line bounds from below in how many words two lines differ,
-  which rules out most pairs that share a prefix word by chance.
+* Parity signatures bound from below in how many words two lines differ, which rules out most
+  pairs that share a prefix word by chance: first 64 bits in the join, then 256 for each pair.
 * Lines of equal sets are reduced to the first before the join.
 * All lines that share one of their rarest words are first compared with the earliest of them,
   which settles groups of near copies without expanding their pairs. Only lines that are still
@@ -26,6 +26,7 @@ share its verdict; null keys come first; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ SIMILARITY = 0.8
 MIN_CHARS = 20
 
 _BUCKETS = 1 << 14
+_QUARTERS = ["q0", "q1", "q2", "q3"]
 _FIRST_WORDS = 6  # prefix words that the comparison with the earliest line uses
 
 
@@ -65,11 +67,12 @@ def _rare_first(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), code)))
 
 
-def _parity(codes: Column) -> Column:
-    """Bit i tells whether the number of words whose hash ends in i is odd. Two signatures differ
-    in at most as many bits as their sets differ in words."""
+def _parity(codes: Column, quarter: int) -> Column:
+    """Bit i tells whether the number of words is odd whose hash ends in i and has ``quarter`` in the
+    two bits above. Two lines' signatures differ in at most as many bits as their sets in words."""
     bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(codes, F.lit(0).cast("long"), lambda a, c: a.bitwiseXOR(bit(c)))
+    mine = F.filter(codes, lambda c: F.shiftright(c, 6).bitwiseAND(F.lit(3)) == quarter)
+    return F.aggregate(mine, F.lit(0).cast("long"), lambda a, c: a.bitwiseXOR(bit(c)))
 
 
 def _lines(docs: DataFrame, text: str, key: str, min_chars: int) -> DataFrame:
@@ -123,6 +126,15 @@ def _candidates(left: DataFrame, right: DataFrame, similarity: float) -> DataFra
     return pairs.select(F.col("at_a").alias("early"), F.col("at_b").alias("late")).distinct()
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose long signatures allow the similarity."""
+    side = lambda name: sets.select(F.col("at").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", *_QUARTERS)))
+    both = pairs.join(side("early"), "early").join(side("late"), "late")
+    differ = reduce(Column.__add__, (F.bit_count(F.col(f"early_{q}").bitwiseXOR(F.col(f"late_{q}"))) for q in _QUARTERS))
+    most = (1 - similarity) / (1 + similarity) * (F.col("early_n") + F.col("late_n")) + 1e-9
+    return both.where(differ <= most).select("early", "late")
+
+
 def repeated_lines(
     docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, min_chars: int = MIN_CHARS
 ) -> DataFrame:
@@ -137,15 +149,17 @@ def repeated_lines(
         .select(
             "at",
             n.alias("n"),
-            _parity(F.col("words")).alias("sig"),
+            *(_parity(F.col("words"), k).alias(q) for k, q in enumerate(_QUARTERS)),
             F.slice("words", F.lit(1), n - F.ceil(similarity * n - F.lit(1e-9)).cast("int") + 1).alias("prefix"),
             F.xxhash64("words").alias("s1"),
             F.xxhash64(F.lit(1), "words").alias("s2"),
         )
     )
-    sets = cut_lineage(lines.groupBy("s1", "s2").agg(F.min(F.struct("at", "n", "sig", "prefix")).alias("x")).select("x.*"))
+    sets = cut_lineage(lines.groupBy("s1", "s2").agg(F.min(F.struct("at", "n", *_QUARTERS, "prefix")).alias("x")).select("x.*"))
+    # The quarters' combined parities are those of all words.
+    sets = sets.withColumn("sig", reduce(Column.bitwiseXOR, map(F.col, _QUARTERS)))
 
-    verify = lambda pairs: _verified(pairs, docs, text, key, min_chars, similarity)
+    verify = lambda pairs: _verified(_plausible(pairs, sets, similarity), docs, text, key, min_chars, similarity)
     rarest = _postings(sets.withColumn("prefix", F.slice("prefix", 1, _FIRST_WORDS))).repartition("word")
     heads = rarest.groupBy("word").agg(F.min(F.struct("at", "n", "sig", "p")).alias("x"), F.max("at").alias("last"))
     heads = heads.where(F.col("x.at") < F.col("last")).select("word", "x.*")
