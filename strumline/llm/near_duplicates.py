@@ -6,9 +6,12 @@ order. Texts that share many shingles in the same order are likely to share a sk
 Candidates are verified by aligning their words within a band that no alignment good enough
 can leave: the aligned words must be at least ``similarity`` of the longer text's.
 
-Texts that share a sketch form a bucket. Its texts are first compared with one of them, and
-those that match become one component. Only buckets that still hold several components are
-compared further, between components, so groups of copies never expand into all their pairs
+Before that, the texts' lengths and a 512-bit parity signature of their words rule out pairs that
+differ in too many words, such as texts that only share a passage.
+
+Texts that share a sketch form a bucket. Its texts are first compared with one of them, then with
+others, and those that match become one component. Only buckets that still hold several
+components are compared in full, between components, so groups of copies never expand into all their pairs
 and no link between different groups is lost.
 
 Defined results: exact copies always share a class; a null text is a class of its own; texts
@@ -18,9 +21,11 @@ words; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 60
 
+_PARITIES = [f"q{i}" for i in range(8)]  # columns of 64 bits
 _CELLS = 1 << 20  # hash values held at a time while a sketch is made
 
 
@@ -67,6 +73,13 @@ def order_minhash(words: Words, n_sketches: int) -> np.ndarray:
     return np.concatenate(keys).astype(np.int64)
 
 
+def parity_signature(words: Words) -> np.ndarray:
+    """512 bits as a row of numbers: whether the number of words in each hash bucket is odd.
+    Two signatures differ in at most as many bits as words are left over when the texts align."""
+    odd = np.bincount((words.hashes & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)[None, :]
+
+
 def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Words that align in order, where no two aligned positions are further apart than ``band``
     (a little more is allowed). One bit per word of ``a`` holds a row of the alignment matrix."""
@@ -100,17 +113,19 @@ def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
 
 
 def _sketcher(n_sketches: int):
-    @F.arrow_udf("n int, keys array<long>")
+    @F.arrow_udf(", ".join(["n int", *(f"{q} long" for q in _PARITIES), "keys array<long>"]))
     def sketch(column: pa.Array) -> pa.Array:
-        counts, keys = [], []
+        counts, keys, parities = [], [], [np.zeros((0, len(_PARITIES)), np.int64)]
         for raw in texts(column):
             words = Words(raw)
             counts.append(len(words))
             keys.append(order_minhash(words, n_sketches))
+            parities.append(parity_signature(words))
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         flat = np.concatenate([*keys, np.zeros(0, np.int64)])
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), lists], ["n", "keys"])
+        parity = [pa.array(q) for q in np.concatenate(parities).T]
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), *parity, lists], ["n", *_PARITIES, "keys"])
 
     return sketch
 
@@ -134,10 +149,11 @@ def _matcher(similarity: float):
     return match
 
 
-def _pairs(rows: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of nodes whose lengths allow the similarity."""
-    fits = F.least("na", "nb") >= similarity * F.greatest("na", "nb")
-    return rows.where(fits & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _possible(similarity: float) -> Column:
+    """Whether texts a and b can align in ``similarity`` of the longer one's words."""
+    longer = F.greatest("n_a", "n_b")
+    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{q}_a").bitwiseXOR(F.col(f"{q}_b"))) for q in _PARITIES))
+    return (F.least("n_a", "n_b") >= similarity * longer) & (differ <= F.col("n_a") + F.col("n_b") - 2 * similarity * longer + 1e-6)
 
 
 def near_duplicate_classes(
@@ -151,15 +167,16 @@ def near_duplicate_classes(
     # Each distinct text is a node; its sketches are its postings.
     sketched = docs.where(F.col(text).isNotNull()).select(digest.alias("text_md5"), _sketcher(n_sketches)(F.col(text)).alias("s"))
     nodes = cut_lineage(sketched.groupBy("text_md5").agg(F.first("s").alias("s")).withColumn("id", F.monotonically_increasing_id()))
-    postings = nodes.select("id", "s.n", F.explode("s.keys").alias("key")).repartition("key")
-    heads = postings.groupBy("key").agg(F.min(F.struct("id", "n")).alias("head"), F.max("id").alias("last"))
-    shared = cut_lineage(postings.join(heads.where(F.col("head.id") < F.col("last")), "key").drop("last"))
+    postings = nodes.select("id", F.explode("s.keys").alias("key")).repartition("key")
+    heads = postings.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
+    shared = cut_lineage(postings.join(heads.select("key"), "key"))
 
-    candidates = nodes.join(shared.select("id").distinct(), "id", "left_semi").select("text_md5", "id")
-    candidates = with_size_hint(cut_lineage(candidates))
+    candidates = nodes.join(shared.select("id").distinct(), "id", "left_semi")
+    candidates = with_size_hint(cut_lineage(candidates.select("text_md5", "id", "s.n", *(f"s.{q}" for q in _PARITIES))))
+    facts = lambda side: candidates.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", *_PARITIES)))
     encoded = (
         docs.select(digest.alias("text_md5"), F.col(text).alias("_text"))
-        .join(candidates, "text_md5")
+        .join(candidates.select("text_md5", "id"), "text_md5")
         .dropDuplicates(["id"])
         .select("id", _encoded(F.col("_text")).alias("words"))
     )
@@ -170,28 +187,45 @@ def near_duplicate_classes(
         both = pairs.join(side("a"), "a").join(side("b"), "b")
         return cut_lineage(both.withColumn("same", _matcher(similarity)(F.col("wa"), F.col("wb"))).select("a", "b", "same"))
 
-    with_head = shared.select(F.col("head.id").alias("a"), F.col("head.n").alias("na"), F.col("id").alias("b"), F.col("n").alias("nb"))
-    compared = verified(_pairs(with_head, similarity))
-    links = compared.where("same").select("a", "b")
-    components = linked_components(links)
-
-    # Buckets of several components: compare the texts of different ones.
-    labelled = shared.join(components, F.col("id") == F.col("node"), "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("component")
-    )
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
-    labelled = cut_lineage(labelled.join(mixed.select("key"), "key", "left_semi"))
+    def fits(pairs: DataFrame) -> DataFrame:
+        return pairs.distinct().join(facts("a"), "a").join(facts("b"), "b").where(_possible(similarity)).select("a", "b")
+
+    # Compare each bucket with one of its texts, and drop buckets that became one component.
+    # Repeat with other texts for as long as that mostly finds links.
+    compared, components, turn = None, None, 0
+    labelled = shared.select("key", "id", F.col("id").alias("component"))
+    while True:
+        centre = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre")
+        pairs = labelled.join(labelled.groupBy("key").agg(centre), "key").where("component != centre.component")
+        pairs = fits(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))
+        found = verified(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        compared = found if compared is None else compared.unionByName(found)
+        components = linked_components(compared.where("same").select("a", "b"))
+        labelled = shared.join(components, F.col("id") == F.col("node"), "left").select(
+            "key", "id", F.coalesce("component", "id").alias("component")
+        )
+        mixed = labelled.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+        labelled = cut_lineage(labelled.join(mixed.select("key"), "key", "left_semi"))
+        tried, linked = found.agg(F.count(F.lit(1)), F.count_if("same")).first()
+        turn += 1
+        if 2 * linked <= tried:
+            break
+
+    # What is left: the texts of different components in a bucket.
     groups = labelled.select("key", "component").distinct()
+    member = lambda side: labelled.select("key", F.col("component").alias(f"c{side}"), F.col("id").alias(side)).join(facts(side), side)
     across = (
         groups.withColumnRenamed("component", "ca")
         .join(groups.withColumnRenamed("component", "cb"), "key")
         .where("ca < cb")
-        .join(labelled.select("key", F.col("component").alias("ca"), F.col("id").alias("a"), F.col("n").alias("na")), ["key", "ca"])
-        .join(labelled.select("key", F.col("component").alias("cb"), F.col("id").alias("b"), F.col("n").alias("nb")), ["key", "cb"])
+        .join(member("a"), ["key", "ca"])
+        .join(member("b"), ["key", "cb"])
+        .where(_possible(similarity))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
     )
-    rest = _pairs(across, similarity).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-    more = verified(rest).where("same").select("a", "b")
-    components = linked_components(links.unionByName(more))
+    more = verified(across.join(compared, ["a", "b"], "left_anti"))
+    components = linked_components(compared.unionByName(more).where("same").select("a", "b"))
 
     # Back to documents: a text outside every component is a class with its copies.
     named = nodes.join(components, F.col("id") == F.col("node")).select("text_md5", "component")
