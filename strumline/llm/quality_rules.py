@@ -116,7 +116,7 @@ def cutoffs(measured: DataFrame, lang: str, source: str, reach: float, min_group
 
     own = fences(per_source, "s_")
     by_lang = fences(per_source.groupBy("_lang").agg(*merged), "l_").withColumnRenamed("_lang", "_l")
-    corpus = fences(per_source.agg(*merged), "").first()
+    corpus = fences(per_source.agg(*merged).where("_n > 0"), "").first() or dict.fromkeys(RULES)
     joined = own.join(by_lang, F.col("_lang").eqNullSafe(F.col("_l")), "left")
     pick = lambda r: (
         F.when(F.col("s_n") >= min_group, F.col(f"s_{r}"))
