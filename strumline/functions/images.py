@@ -99,8 +99,16 @@ def _jpeg_frames(content: pd.Series) -> pd.DataFrame:
 jpeg_frame = F.pandas_udf(_jpeg_frames, JPEG_FRAME).asNondeterministic()
 
 
-def header_profile(content) -> dict[str, Column]:
-    """Format, width, height and channel count read from the header bytes.
+def jpeg_frame_column(content) -> Column:
+    """The JPEG frame header, or NULL for other content. Add it as a column once and give its
+    name to ``header_profile``: every mention of the expression itself is another Python call."""
+    c = _col(content)
+    return jpeg_frame(F.when(_hex_at(c, 1, 2) == "FFD8", c))
+
+
+def header_profile(content, frame: str) -> dict[str, Column]:
+    """Format, width, height and channel count read from the header bytes; ``frame`` names the
+    column that holds ``jpeg_frame_column``.
 
     Unrecognised or unreadable content gives NULL for all four.
     """
@@ -124,7 +132,7 @@ def header_profile(content) -> dict[str, Column]:
 
     webp_flags = _uint(_hex_at(c, 21, 1))
     is_jpeg = _hex_at(c, 1, 2) == "FFD8"
-    frame = jpeg_frame(F.when(is_jpeg, c))
+    frame = F.col(frame)
 
     fmt = F.when(png_ok, "PNG").when(is_webp, "WEBP").when(is_jpeg & frame["width"].isNotNull(), "JPEG")
     width = (

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strumline import schemas
+from strumline.functions.ids import stable_uuid
 from strumline.functions.times import has_zone, iso_utc_text
 
 PROBS = "all_class_probabilities"
@@ -80,13 +81,15 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     """
     top = lines.select(
         "*",
-        F.json_object_keys("message").isNotNull().alias("is_object"),
+        # In brackets, text after the object's end makes the whole malformed.
+        (F.json_object_keys("message").isNotNull() & (F.coalesce(F.json_array_length(F.concat(F.lit("["), "message", F.lit("]"))), F.lit(0)) == 1)).alias("is_object"),
+        F.schema_of_variant(F.try_parse_json("message")).alias("shape"),
         F.json_tuple("message", *MESSAGE_FIELDS).alias(*[f"j_{f}" for f in MESSAGE_FIELDS]),
     )
     nested = top.select("*", F.json_tuple(f"j_{PROBS}", *PROB_FIELDS).alias(*[f"jp_{f}" for f in PROB_FIELDS]))
     ints = {"image_width_px": "int", "image_height_px": "int", "image_file_size_bytes": "bigint", "num_channels": "int"}
     doubles = ["confidence_score", "inference_latency_ms"]
-    cols = [F.col(c) for c in lines.columns] + [F.col("is_object"), F.col("j_num_channels").alias("raw_num_channels")]
+    cols = [F.col(c) for c in lines.columns] + [F.col("is_object"), F.col("shape"), F.col("j_num_channels").alias("raw_num_channels")]
     for f in MESSAGE_FIELDS:
         if f == PROBS:
             continue
@@ -103,6 +106,18 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     return nested.select(*cols)
 
 
+_JSON_TEXT = "STRING"
+_JSON_INTEGER = r"(BIGINT|DECIMAL\(\d+,0\))"
+_JSON_NUMBER = r"(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def _is_json(field: str, kind: str) -> Column:
+    """Whether the message gives the field as that JSON type. ``json_tuple`` returns all values as
+    text; the types stand in the message's schema, ``OBJECT<name: TYPE, ...>``. Messages that
+    repeat a name have no schema and are judged by their values only."""
+    return F.coalesce(F.col("shape").rlike(rf"[< ]{field}: {kind}"), F.lit(True))
+
+
 def validate_log_lines(lines: DataFrame) -> DataFrame:
     """Parse each log line's message and add the typed fields, ``event_id``, ``valid``
     and ``errors`` (sorted failing field names; ['message'] when the message is not a
@@ -111,19 +126,26 @@ def validate_log_lines(lines: DataFrame) -> DataFrame:
     ts = F.col("m_image_capture_timestamp")
     checks = [
         ("image_capture_timestamp", has_zone(ts) & ts.try_cast("timestamp").isNotNull()),
-        *[(name, F.col(f"m_{name}").isNotNull()) for name in _STRING_FIELDS],
-        ("image_width_px", F.col("m_image_width_px") >= 1),
-        ("image_height_px", F.col("m_image_height_px") >= 1),
-        ("image_file_size_bytes", F.col("m_image_file_size_bytes") >= 0),
-        ("num_channels", F.col("raw_num_channels").isNull() | F.col("m_num_channels").between(1, 4)),
+        *[(name, F.col(f"m_{name}").isNotNull() & _is_json(name, _JSON_TEXT)) for name in _STRING_FIELDS],
+        ("image_width_px", (F.col("m_image_width_px") >= 1) & _is_json("image_width_px", _JSON_INTEGER)),
+        ("image_height_px", (F.col("m_image_height_px") >= 1) & _is_json("image_height_px", _JSON_INTEGER)),
+        ("image_file_size_bytes", (F.col("m_image_file_size_bytes") >= 0) & _is_json("image_file_size_bytes", _JSON_INTEGER)),
+        (
+            "num_channels",
+            F.col("raw_num_channels").isNull() | (F.col("m_num_channels").between(1, 4) & _is_json("num_channels", _JSON_INTEGER)),
+        ),
         ("predicted_class", F.col("m_predicted_class").isin(list(schemas.CLASSES))),
-        ("confidence_score", _in_unit(F.col("m_confidence_score"))),
-        (f"{PROBS}.acoustic", _in_unit(F.col("m_prob_acoustic"))),
-        (f"{PROBS}.electric", _in_unit(F.col("m_prob_electric"))),
-        (f"{PROBS}.not_guitar", F.col("raw_prob_not_guitar").isNull() | _in_unit(F.col("m_prob_not_guitar"))),
+        ("confidence_score", _in_unit(F.col("m_confidence_score")) & _is_json("confidence_score", _JSON_NUMBER)),
+        (f"{PROBS}.acoustic", _in_unit(F.col("m_prob_acoustic")) & _is_json("acoustic", _JSON_NUMBER)),
+        (f"{PROBS}.electric", _in_unit(F.col("m_prob_electric")) & _is_json("electric", _JSON_NUMBER)),
+        (
+            f"{PROBS}.not_guitar",
+            F.col("raw_prob_not_guitar").isNull() | (_in_unit(F.col("m_prob_not_guitar")) & _is_json("not_guitar", _JSON_NUMBER)),
+        ),
         (
             "inference_latency_ms",
             F.col("m_inference_latency_ms").isNotNull()
+            & _is_json("inference_latency_ms", _JSON_NUMBER)
             & ~F.isnan("m_inference_latency_ms")
             & (F.col("m_inference_latency_ms") >= 0.0),
         ),
@@ -148,8 +170,11 @@ def typed_events(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     def m(field: str) -> Column:
         return F.col(f"m_{field}")
 
+    # A valid line without an id gets one that its fields decide, so a second delivery has it too.
+    fields = [m(f) for f in MESSAGE_FIELDS if f not in ("event_id", PROBS)]
+    own_id = stable_uuid("logged-event", *fields)
     return checked.select(
-        F.col("event_id"),
+        F.coalesce("event_id", own_id).alias("event_id"),
         m("image_capture_timestamp").try_cast("timestamp").alias("image_capture_timestamp"),
         *[m(n).alias(n) for n in ("session_id", "model_version", "image_filename", "image_hash")],
         m("image_width_px").alias("image_width_px"),

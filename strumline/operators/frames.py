@@ -53,8 +53,8 @@ def png_reencode(content: pd.Series) -> pd.DataFrame:
 
 def frame_profiles(subs: DataFrame) -> DataFrame:
     """Profile of each camera frame: hash, size, format (PNG unless detected) and header."""
-    header = img.header_profile("camera_bytes")
-    out = subs.select(
+    header = img.header_profile("camera_bytes", "_jpeg")
+    out = subs.withColumn("_jpeg", img.jpeg_frame_column("camera_bytes")).select(
         "submission_id", "submitted_at", "camera_bytes", "camera_length", *[e.alias(n) for n, e in header.items()]
     )
     if Image is not None:
@@ -62,11 +62,11 @@ def frame_profiles(subs: DataFrame) -> DataFrame:
             "hash_basis", F.when(F.col("_re.hash").isNotNull(), "png_reencode").otherwise("submitted_bytes")
         )
         hash_col = F.coalesce(F.col("_re.hash"), img.image_hash("camera_bytes"))
-        size_col = F.coalesce(F.col("_re.size"), F.col("camera_length"))
+        size_col = F.coalesce(F.col("_re.size"), F.col("camera_length"), F.octet_length("camera_bytes"))
     else:
         out = out.withColumn("hash_basis", F.lit("submitted_bytes"))
         hash_col = img.image_hash("camera_bytes")
-        size_col = F.col("camera_length")
+        size_col = F.coalesce(F.col("camera_length"), F.octet_length("camera_bytes"))
     return out.select(
         "submission_id",
         anonymous_filename("submitted_at").alias("filename"),

@@ -145,7 +145,7 @@ def approx_latency_percentiles(events: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def approx_daily_uniques(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_uniques(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Daily event count and HyperLogLog++ estimates of distinct images and sessions."""
     return (
         events.withColumn("day", capture_day())

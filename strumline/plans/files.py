@@ -99,7 +99,7 @@ def write_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     staged = fo.with_layout(_files(spark, data_dir)).where(F.col("stage").isNotNull())
     (
         staged.select("stage", "source", "split", "label", "file_name", "path", "modification_time", "length", "content")
-        .repartition("stage", "source", "split", "label")
+        .hint("rebalance", "stage", "source", "split", "label")  # splits large partitions over tasks
         .write.mode("overwrite")
         .partitionBy("stage", "source", "split", "label")
         .parquet(target)
