@@ -158,35 +158,38 @@ def approx_daily_uniques(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+def _join_close(pieces: DataFrame, keys: list[str], gap_micros: int) -> DataFrame:
+    """Join the pieces of each key whose pause is at most the gap."""
+    order = Window.partitionBy(*keys).orderBy("start", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce((F.unix_micros("start") - F.unix_micros(reached) > gap_micros).cast("int"), F.lit(1))
+    numbered = pieces.withColumn("_opens", opens).withColumn("_window", F.sum("_opens").over(order))
+    return numbered.groupBy(*keys, "_window").agg(
+        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("events").alias("events"), F.sum("total").alias("total")
+    )
+
+
 def session_windows(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each session's events where the capture gap exceeds ``gap_minutes``.
 
-    A window runs from its first capture to its last capture plus the gap. Computed
-    with a lag window per session and a running sum of window starts.
+    A window runs from its first capture to its last capture plus the gap. Events are first
+    joined within each session and hour, then the few resulting pieces within each session,
+    so no task sorts all events of a busy session.
     """
-    w = Window.partitionBy("session_id").orderBy("image_capture_timestamp", "event_id")
-    starts = events.withColumn("_prev", F.lag("image_capture_timestamp").over(w)).withColumn(
-        "_new",
-        F.when(
-            F.col("_prev").isNull()
-            | (F.unix_micros("image_capture_timestamp") - F.unix_micros("_prev") > F.lit(gap_minutes * 60 * 1_000_000)),
-            1,
-        ).otherwise(0),
+    gap = gap_minutes * 60 * 1_000_000
+    single = events.select(
+        "session_id",
+        F.date_trunc("hour", "image_capture_timestamp").alias("_hour"),
+        F.col("image_capture_timestamp").alias("start"),
+        F.col("image_capture_timestamp").alias("last"),
+        F.lit(1).cast("long").alias("events"),
+        F.col("confidence_score").alias("total"),
     )
-    numbered = starts.withColumn("_win", F.sum("_new").over(w))
-    return (
-        numbered.groupBy("session_id", "_win")
-        .agg(
-            F.min("image_capture_timestamp").alias("window_start"),
-            F.max("image_capture_timestamp").alias("_last"),
-            F.count(F.lit(1)).alias("events"),
-            F.avg("confidence_score").alias("mean_confidence"),
-        )
-        .select(
-            "session_id",
-            "window_start",
-            (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"),
-            "events",
-            "mean_confidence",
-        )
+    windows = _join_close(_join_close(single, ["session_id", "_hour"], gap).drop("_window"), ["session_id"], gap)
+    return windows.select(
+        "session_id",
+        F.col("start").alias("window_start"),
+        (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"),
+        "events",
+        (F.col("total") / F.col("events")).alias("mean_confidence"),
     )
