@@ -77,14 +77,15 @@ def _parser():
 
 def _threads(replies: DataFrame) -> DataFrame:
     """From (id, reply_to) to each message's first message (``up``) and its distance ``depth``."""
-    start = F.when(F.col("reply_to").isNull(), 0).otherwise(1)
-    state = cut_lineage(replies.select("id", F.coalesce("reply_to", "id").alias("up"), start.alias("depth")))
-    while True:
-        above = state.select(F.col("id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
-        jumped = state.select("id", "up", "depth").join(above, "up").select("id", F.col("top").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more")
-        state = cut_lineage(jumped)
-        if state.where("more > 0").isEmpty():
-            return state.drop("more")
+    answers = F.col("reply_to").isNotNull()
+    state = cut_lineage(replies.select("id", F.coalesce("reply_to", "id").alias("up"), answers.cast("int").alias("depth"), answers.alias("open")))
+    while not state.where("open").isEmpty():
+        # Take the steps of the message above; if that had reached the first one, so has this.
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"), F.col("open").alias("going"))
+        moved = state.where("open").drop("open").join(above, "up")
+        moved = moved.select("id", F.col("top").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("going").alias("open"))
+        state = cut_lineage(state.where("not open").unionByName(moved))
+    return state.drop("open")
 
 
 def rebuild_conversations(
