@@ -11,11 +11,17 @@ from strumline.operators import monitoring as mon
 from strumline.operators.clusters import linked_components
 from strumline.operators.images import with_profile
 from strumline.plans import logs, quarantine, streams
+from strumline.session import prepare_session
 from strumline.sources.sinks import append_new_events
 
 LINE = "received_at timestamp, ddsource string, ddtags string, hostname string, service string, message string"
 
 
+@pytest.fixture(autouse=True)
+def prepared(spark):
+    prepare_session(spark)
+
+
 def event(**over):
     fields = {
         "event_id": "e1", "image_capture_timestamp": "2024-01-01T00:00:00Z", "session_id": "s1", "model_version": "beta",
