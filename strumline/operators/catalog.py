@@ -29,22 +29,20 @@ def _errors(checks: Sequence[tuple[str, Column]]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(flagged)))
 
 
-def validate_candidates(candidates: DataFrame, check_internal_id: bool = True) -> DataFrame:
+def validate_candidates(candidates: DataFrame) -> DataFrame:
     """Add ``valid``, ``errors``, ``acquired_utc`` and ``ingested_utc`` to raw candidate rows.
 
     Enums are exact (no trimming or case folding); the four size and name fields must be
     present but are not range-checked; times are ISO-8601 with zone-less text read as UTC.
-    A NULL ``internal_id`` is allowed (it is filled later); a present one must look like
-    a UUID when ``check_internal_id`` is set.
+    A NULL ``internal_id`` is allowed (it is filled later); a present one must look like a UUID.
     """
     acquired = parse_iso_utc_default("acquired_at")
     ingested = parse_iso_utc_default("ingested_at")
     checks = [
+        ("internal_id", F.col("internal_id").isNull() | F.col("internal_id").rlike(UUID_TEXT)),
         ("source", F.col("source").isin(list(schemas.SOURCES))),
         ("label", F.col("label").isin(list(schemas.CLASSES))),
     ]
-    if check_internal_id:
-        checks.insert(0, ("internal_id", F.col("internal_id").isNull() | F.col("internal_id").rlike(UUID_TEXT)))
     checks += [(c, F.col(c).isNotNull()) for c in REQUIRED]
     checks += [("acquired_at", acquired.isNotNull()), ("ingested_at", ingested.isNotNull())]
     return (
@@ -147,7 +145,7 @@ def merge_candidates(candidates: DataFrame, catalog: DataFrame, high_water: int
     ``errors``, ``id`` (new row id, NULL unless inserted) and the typed record columns
     ready to append (``acquired_at``/``ingested_at`` as UTC instants).
     """
-    checked = fill_internal_ids(validate_candidates(candidates, check_internal_id=False))
+    checked = fill_internal_ids(validate_candidates(candidates))
     checked = cut_lineage(checked)
     valid = checked.where("valid")
     pending = not_held_by(valid.select("seq", "internal_id", "source", "source_id"), catalog)
@@ -165,6 +163,11 @@ def merge_candidates(candidates: DataFrame, catalog: DataFrame, high_water: int
     )
 
 
+def invalid_candidates(candidates: DataFrame) -> DataFrame:
+    """The candidates that break a rule, as they came, with their ``errors``."""
+    return validate_candidates(candidates).where(~F.col("valid")).select(*candidates.columns, "errors")
+
+
 def as_catalog_rows(merged: DataFrame) -> DataFrame:
     """The inserted rows of a merge in the catalog's column order."""
     rows = merged.where(F.col("status") == "inserted")
@@ -191,7 +194,7 @@ def strict_conflicts(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
     ``source_key`` likewise for a non-NULL ``(source, source_id)``. Duplicate counts are
     partial aggregates joined back, so a hot key does not pile into one task.
     """
-    batch = validate_candidates(candidates, check_internal_id=False).where(
+    batch = validate_candidates(candidates).where(
         F.col("valid") & F.col("internal_id").isNotNull()
     ).select("seq", "internal_id", "source", "source_id")
     id_counts = batch.groupBy("internal_id").agg(F.count(F.lit(1)).alias("_id_n"))
@@ -219,7 +222,7 @@ def strict_conflicts(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def strict_batch(candidates: DataFrame, catalog: DataFrame, high_water: int | None = None) -> DataFrame:
     """The rows an all-or-nothing insert writes when it has no conflicts, with new ids."""
-    batch = validate_candidates(candidates, check_internal_id=False).where(
+    batch = validate_candidates(candidates).where(
         F.col("valid") & F.col("internal_id").isNotNull()
     )
     with_ids = assign_ids(batch, max_issued_id(catalog, high_water))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strumline import schemas
@@ -76,6 +76,12 @@ def ingest_statuses(
     )
 
 
+def status_counts(runs: GroupedData) -> DataFrame:
+    """Files seen by each run, and how many got each status."""
+    statuses = ("inserted", "skipped", "rejected", "ignored")
+    return runs.agg(F.count(F.lit(1)).alias("seen"), *(F.count_if(F.col("status") == s).alias(s) for s in statuses))
+
+
 def new_catalog_rows(statuses: DataFrame, after_id: int, order: Sequence[str] = ("path",), image_url_template: str | None = None) -> DataFrame:
     """Catalog records for the inserted files, with ids after ``after_id`` in ``order``.
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strumline.session import cut_lineage
+
 
 def capture_day(ts: str = "image_capture_timestamp"):
     return F.to_date(F.col(ts))
@@ -64,6 +66,25 @@ def rolling_drift(daily: DataFrame, threshold: float, days: int = 7) -> DataFram
     )
 
 
+def version_agreement(events: DataFrame) -> DataFrame:
+    """How often each pair of model versions agrees on the images that both scored.
+
+    An image's latest event counts for each version, whoever submitted it.
+    """
+    latest = F.max(F.struct("image_capture_timestamp", "event_id", "predicted_class", "confidence_score"))
+    scored = cut_lineage(events.groupBy("image_hash", "model_version").agg(latest.alias("e")))
+    side = lambda s: scored.select(
+        "image_hash", F.col("model_version").alias(f"version_{s}"), F.col("e.predicted_class").alias(f"class_{s}"), F.col("e.confidence_score").alias(f"score_{s}")
+    )
+    pairs = side("a").join(side("b"), "image_hash").where("version_a < version_b")
+    return pairs.groupBy("version_a", "version_b").agg(
+        F.count(F.lit(1)).alias("images"),
+        F.count_if(F.col("class_a") == F.col("class_b")).alias("agreeing"),
+        F.avg("score_a").alias("mean_confidence_a"),
+        F.avg("score_b").alias("mean_confidence_b"),
+    )
+
+
 def session_summary(events: DataFrame) -> DataFrame:
     return events.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("events"),

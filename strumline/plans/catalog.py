@@ -1,4 +1,8 @@
-"""Catalog jobs: merging collector batches, strict appends, deletes, lookups, counts, pages."""
+"""Catalog jobs: merging collector batches, strict appends, deletes, lookups, counts, pages.
+
+Jobs that change the catalog do so in a store in the folder ``out``, a new scratch folder by
+default; a store that is still empty first loads the given catalog.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from pyspark.sql import functions as F
 from strumline import schemas
 from strumline.functions.paths import stage_path as build_stage_path
 from strumline.operators import catalog as cat
-from strumline.session import cut_lineage
+from strumline.session import cut_lineage, scratch_path
 from strumline.sources.catalog import CatalogStore, read_catalog as read_catalog_path
+from strumline.sources.sinks import append_new_records
 from strumline.sources.tables import read_table, table_path
 
 
@@ -21,9 +26,20 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_candidates")
 
 
-def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each candidate record's required fields, enums, UUID form and ISO times."""
-    checked = cat.validate_candidates(_candidates(spark, data_dir))
+def open_store(spark: SparkSession, data_dir: str, out: str | None = None) -> CatalogStore:
+    """The catalog store in the folder ``out``, loaded with the given catalog if it is empty."""
+    store = CatalogStore(spark, out or scratch_path(spark, "catalog"))
+    if store.state()[0] == 0:
+        store.append(_catalog(spark, data_dir), kind="load")
+    return store
+
+
+def validate_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Check each candidate record's required fields, enums, UUID form and ISO times, and store
+    the invalid ones with their errors in ``out``."""
+    candidates = _candidates(spark, data_dir)
+    append_new_records(cat.invalid_candidates(candidates), out or scratch_path(spark, "invalid-candidates"))
+    checked = cat.validate_candidates(candidates)
     return checked.select("seq", "valid", "errors", "acquired_utc", "ingested_utc")
 
 
@@ -32,23 +48,24 @@ def with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.fill_internal_ids(_candidates(spark, data_dir)).select("seq", "internal_id")
 
 
-def merge_candidates_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_candidates_into_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Greedy two-key merge of a collector batch: one status (and new id) per candidate."""
-    merged = cat.merge_candidates(_candidates(spark, data_dir), _catalog(spark, data_dir))
+    merged = merge_into_store(spark, _candidates(spark, data_dir), open_store(spark, data_dir, out))
     return merged.select("seq", "status", F.col("id").cast("long").alias("id"))
 
 
 def merge_into_store(spark: SparkSession, candidates: DataFrame, store: CatalogStore) -> DataFrame:
     """Merge a batch into a stored catalog, append the inserted rows and return the report.
 
-    The merge result is materialised before the append so the write never reads the
-    folder it is writing. Re-running the same batch inserts nothing: every valid row is
-    then held by the catalog under its id or source key.
+    Beside the catalog, ``rejects`` keeps the invalid candidates with their errors and
+    ``merge_counts`` the counts of each run. Re-running the same batch inserts nothing: every
+    valid row is then held by the catalog under its id or source key.
     """
-    current = store.read()
     _, high = store.state()
-    merged = cut_lineage(cat.merge_candidates(candidates, current, high_water=high))
+    merged = cut_lineage(cat.merge_candidates(candidates, store.read(), high_water=high))
+    append_new_records(cat.invalid_candidates(candidates), f"{store.root}/rejects")
     store.append(cat.as_catalog_rows(merged), kind="merge")
+    cat.insert_counts(merged).withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{store.root}/merge_counts")
     return merged
 
 
@@ -65,9 +82,9 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.assign_ids(rows, cat.max_issued_id(catalog)).select("seq", F.col("id").cast("long"))
 
 
-def append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conflicting rows of an all-or-nothing append (empty when the batch can be written)."""
-    return cat.strict_conflicts(_candidates(spark, data_dir), _catalog(spark, data_dir))
+def append_strict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append the whole batch, or nothing if any row conflicts; return the conflicting rows."""
+    return append_strict_into_store(spark, _candidates(spark, data_dir), open_store(spark, data_dir, out))
 
 
 def append_strict_into_store(spark: SparkSession, candidates: DataFrame, store: CatalogStore) -> DataFrame:
@@ -81,16 +98,16 @@ def append_strict_into_store(spark: SparkSession, candidates: DataFrame, store:
     return conflicts
 
 
-def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, for each requested internal id, whether a catalog row had it."""
-    return cat.delete_report(_catalog(spark, data_dir), _candidates(spark, data_dir))
+def delete_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Delete the requested internal ids and report for each whether a catalog row had it."""
+    return delete_from_store(spark, _candidates(spark, data_dir), open_store(spark, data_dir, out))
 
 
 def delete_from_store(spark: SparkSession, requests: DataFrame, store: CatalogStore) -> DataFrame:
     """Delete rows by internal id into a new table version; the high-water id is kept."""
     current = store.read()
     report = cut_lineage(cat.delete_report(current, requests))
-    store.replace(cut_lineage(cat.without_ids(current, requests)), kind="delete")
+    store.replace(cat.without_ids(current, requests), kind="delete")
     return report
 
 

@@ -3,13 +3,15 @@ catalog audits."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from strumline.functions.paths import extract_source_id
 from strumline.operators import datasets as ds
 from strumline.operators.clusters import connected_components
+from strumline.session import cut_lineage, scratch_path
 from strumline.sources.tables import read_table
 
 
@@ -17,67 +19,72 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_catalog")
 
 
-def curate_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One catalog row per content hash, with copy counts and label conflicts."""
-    return ds.curate(_catalog(spark, data_dir))
+def curate_images(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One catalog row per content hash, with copy counts and label conflicts, stored in ``out``,
+    a new folder."""
+    path = out or scratch_path(spark, "curated")
+    ds.curate(_catalog(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def write_curated(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Write the curated table to ``out`` and return it as read back."""
-    curate_images(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable train/val/test assignment of the conflict-free curated images."""
+    return ds.splits(ds.curate(_catalog(spark, data_dir)))
 
 
-def export_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stable train/val/test assignment of the conflict-free curated images."""
-    return ds.splits(curate_images(spark, data_dir))
-
-
-def write_split_manifests(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Write one CSV manifest folder per split (``<out>/part=<split>/``) holding only
-    image_url, label and split."""
-    manifest = export_splits(spark, data_dir)
-    (
-        manifest.select("image_url", "label", "split", F.col("split").alias("part"))
-        .repartition("part")
-        .write.mode("overwrite")
-        .partitionBy("part")
-        .option("header", "true")
-        .csv(out)
-    )
+def export_splits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The split manifest. ``out``, a new folder, gets a CSV manifest per split
+    (``part=<split>/``) of image_url, label and split."""
+    manifest = cut_lineage(split_manifest(spark, data_dir))
+    rows = manifest.select("image_url", "label", "split", F.col("split").alias("part"))
+    rows.hint("rebalance", "part").write.partitionBy("part").option("header", "true").csv(out or scratch_path(spark, "splits"))
+    return manifest
+
+
+def dataset_changes(spark: SparkSession, data_dir: str, since: str = "2024-03-01T00:00:00Z") -> DataFrame:
+    """Images that the catalog rows ingested from ``since`` on add to the split manifests, or
+    remove from them by contradicting a label."""
+    catalog = _catalog(spark, data_dir)
+    before = catalog.where(F.col("ingested_at") < F.lit(since).cast("timestamp"))
+    return ds.manifest_changes(ds.splits(ds.curate(before)), ds.splits(ds.curate(catalog)))
 
 
 def dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-independent fingerprint of the split manifests, per split and overall."""
-    return ds.fingerprint(export_splits(spark, data_dir))
+    return ds.fingerprint(split_manifest(spark, data_dir))
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and shares within each split."""
-    return ds.class_balance(export_splits(spark, data_dir))
+    return ds.class_balance(split_manifest(spark, data_dir))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_features")
 
 
-def train_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the classifier's final linear layer fitted on the training features."""
-    model = ds.fit_head(ds.head_training_rows(_features(spark, data_dir)))
-    return spark.createDataFrame(ds.head_weights(model), "term string, weight double")
+def train_head(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Fit the classifier's final linear layer on the training features. ``out``, a new folder,
+    gets the weights with the version of the data they were fitted on."""
+    train = cut_lineage(ds.head_training_rows(_features(spark, data_dir)))
+    weights = spark.createDataFrame(ds.head_weights(ds.fit_head(train)), "term string, weight double")
+    stored = weights.withColumn("data_version", F.lit(ds.data_version(train)))
+    stored.write.parquet(out or scratch_path(spark, "head"))
+    return weights
 
 
-def train_and_store_head(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Fit the head and store its weights with the fingerprint of the training rows."""
-    train = ds.head_training_rows(_features(spark, data_dir)).cache()
-    model = ds.fit_head(train)
-    version = ds.fingerprint(train.select("image_hash", F.lit(None).cast("string").alias("image_url"), "label", F.lit("train").alias("split")))
-    v = version.where(F.col("split") == "all").first()
-    weights = spark.createDataFrame(ds.head_weights(model), "term string, weight double").select(
-        "term", "weight", F.lit(v["rows"]).alias("train_rows"), F.lit(str(v["checksum"])).alias("train_checksum")
-    )
-    weights.write.mode("overwrite").parquet(out)
-    return weights
+def track_training_runs(
+    spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.0005, 0.005, 0.05, 0.5), out: str | None = None
+) -> DataFrame:
+    """Train the head with each penalty and compare the runs on the validation split. ``out``, a
+    new folder, gets every run with its precision, recall and confusion counts."""
+    features = _features(spark, data_dir)
+    train = cut_lineage(ds.head_training_rows(features))
+    val = cut_lineage(ds.head_training_rows(features, split="val"))
+    path = out or scratch_path(spark, "training-runs")
+    ds.training_runs(train, val, penalties).write.parquet(path)
+    columns = ["penalty", "train_rows", "val_rows", "val_log_loss", "val_accuracy", "best", "data_version"]
+    return spark.read.parquet(path).select(columns)
 
 
 def predict_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +108,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.confusion(_labelled(spark, data_dir))
 
 
+def compare_eval_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per evaluation run: the images it fixed and broke against the run before it."""
+    return ds.run_changes(read_table(spark, data_dir, "eval_scores"), _labelled(spark, data_dir))
+
+
 def duplicate_images_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pictures (by hash) catalogued under two or more sources."""
     rows = _catalog(spark, data_dir).where(F.col("image_hash").isNotNull())

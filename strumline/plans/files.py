@@ -12,7 +12,8 @@ from strumline.functions.paths import file_name, has_extension
 from strumline.operators import files as fo
 from strumline.operators import images as io
 from strumline.operators.catalog import max_issued_id
-from strumline.operators.ingest import STATUS_COLUMNS, ingest_statuses, new_catalog_rows
+from strumline.operators.ingest import STATUS_COLUMNS, ingest_statuses, new_catalog_rows, status_counts
+from strumline.plans.catalog import open_store
 from strumline.session import cut_lineage, scratch_path
 from strumline.sources.catalog import CatalogStore
 from strumline.sources.tables import read_table
@@ -100,8 +101,7 @@ def write_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     (
         staged.select("stage", "source", "split", "label", "file_name", "path", "modification_time", "length", "content")
         .hint("rebalance", "stage", "source", "split", "label")  # splits large partitions over tasks
-        .write.mode("overwrite")
-        .partitionBy("stage", "source", "split", "label")
+        .write.partitionBy("stage", "source", "split", "label")
         .parquet(target)
     )
     written = spark.read.parquet(target)
@@ -110,15 +110,30 @@ def write_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     )
 
 
-def ingest_image_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses of a folder ingest of the raw tree against the stored catalog."""
-    catalog = read_table(spark, data_dir, "image_catalog")
-    return ingest_statuses(_files(spark, data_dir), catalog).select(*STATUS_COLUMNS)
+def ingest_image_folders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ingest the raw tree into the catalog store in ``out``, and report each file's status."""
+    store = open_store(spark, data_dir, out)
+    return ingest_into_store(spark, _files(spark, data_dir), store, f"{store.root}/rejects").select(*STATUS_COLUMNS)
+
+
+def ingest_run_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Files seen, inserted, skipped, rejected and ignored by an ingest that runs once a UTC day on
+    that day's files. The counts are kept in ``out``, a new folder.
+
+    A source key goes to its first file by day, then path, so one pass gives what the runs
+    would give one after the other.
+    """
+    files = _files(spark, data_dir).withColumn("run_date", F.to_date("modification_time"))
+    statuses = ingest_statuses(files, read_table(spark, data_dir, "image_catalog"), order=("run_date", "path"))
+    path = out or scratch_path(spark, "ingest-runs")
+    status_counts(statuses.groupBy("run_date")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_into_store(spark: SparkSession, files: DataFrame, store: CatalogStore, rejects_path: str | None = None) -> DataFrame:
     """Run a folder ingest into a stored catalog: append inserted rows with new ids,
-    quarantine rejected files with their reason, and return the per-file statuses.
+    quarantine rejected files with their reason, add the run's counts to ``ingest_counts`` beside
+    the catalog, and return the per-file statuses.
 
     A second run over the same files inserts nothing, because every inserted path is
     then in the catalog.
@@ -127,6 +142,7 @@ def ingest_into_store(spark: SparkSession, files: DataFrame, store: CatalogStore
     _, high = store.state()
     statuses = cut_lineage(ingest_statuses(files, current))
     store.append(cut_lineage(new_catalog_rows(statuses, max_issued_id(current, high))), kind="ingest")
+    status_counts(statuses.groupBy()).withColumn("ingested_at", F.current_timestamp()).write.mode("append").parquet(f"{store.root}/ingest_counts")
     if rejects_path:
         statuses.where(F.col("status") == "rejected").select(
             "path", F.lit("unreadable or empty image header").alias("reason"), "image_hash", "length"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strumline import schemas
 from strumline.operators import events as ev
 from strumline.operators import monitoring as mon
 from strumline.session import scratch_path
@@ -26,9 +27,14 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.validate_log_lines(_lines(spark, data_dir)).select("received_at", "event_id", "valid", "errors")
 
 
-def load_inference_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed event table: valid lines, one row per event id."""
-    return valid_events(spark, data_dir)
+def load_inference_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The typed event table: valid lines, one row per event id. It is kept in ``out/events`` by
+    capture day, and bad lines in ``out/quarantine`` with their errors; a second run adds nothing."""
+    root = out or scratch_path(spark, "inference-log")
+    lines = _lines(spark, data_dir)
+    sinks.append_new_records(ev.quarantined_lines(lines), f"{root}/quarantine")
+    sinks.append_new_events(ev.load_events(lines), f"{root}/events")
+    return spark.read.parquet(f"{root}/events").select(*schemas.EVENT_COLUMNS)
 
 
 def serialize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +61,11 @@ def confidence_drift(spark: SparkSession, data_dir: str, threshold: float = 0.75
     return mon.rolling_drift(daily, threshold).select("model_version", "day", "events", "rolling_events", "rolling_mean", "alert")
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two deployed model versions agree on the images that both scored."""
+    return mon.version_agreement(valid_events(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.session_summary(valid_events(spark, data_dir))
 

@@ -2,16 +2,19 @@
 
 Parquet has no unique indexes, DELETE or transactions, so the store keeps:
 
-* ``<root>/data/v=<n>/`` - the rows of table version ``n`` (appends add files to the
-  current version; a delete writes the surviving rows as a new version);
+* ``<root>/data/<part>/`` - the rows that one change wrote;
 * ``<root>/meta/`` - one row per change: ``version``, ``high_water`` (the highest id ever
-  issued, so deleted ids are never reused) and ``kind``.
+  issued, so deleted ids are never reused), ``kind``, and the ``part`` it wrote. Appends add a
+  part to the current version; a delete writes the surviving rows as a new version.
+
+A part counts from when its change is recorded, so a write that was stopped leaves no rows.
 
 A single writer is assumed; concurrent writers need a transactional table format.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -21,14 +24,14 @@ from pyspark.sql import functions as F
 from strumline import schemas
 from strumline.session import prepare_session
 
-META_SCHEMA = "version int, high_water bigint, kind string, rows bigint"
+META_SCHEMA = "version int, high_water bigint, kind string, rows bigint, part string"
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, *paths: str) -> DataFrame:
     """Read catalog rows with the declared schema; an absent table reads as empty."""
     prepare_session(spark)
     try:
-        df = spark.read.schema(schemas.CATALOG).parquet(path)
+        df = spark.read.schema(schemas.CATALOG).parquet(*paths)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -47,13 +50,15 @@ class CatalogStore:
     def _meta_path(self) -> str:
         return f"{self.root.rstrip('/')}/meta"
 
-    def _data_path(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/data/v={version}"
+    def _data_path(self, part: str) -> str:
+        return f"{self.root.rstrip('/')}/data/{part}"
 
     def meta(self) -> DataFrame:
         try:
             return self.spark.read.schema(META_SCHEMA).parquet(self._meta_path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], META_SCHEMA)
 
     def state(self) -> tuple[int, int | None]:
@@ -63,38 +68,26 @@ class CatalogStore:
 
     def read(self) -> DataFrame:
         version, _ = self.state()
-        if version == 0:
+        parts = self.meta().where((F.col("version") == version) & F.col("part").isNotNull()).select("part").collect()
+        if not parts:
             return self.spark.createDataFrame([], schemas.CATALOG)
-        return read_catalog(self.spark, self._data_path(version))
-
-    def _record(self, version: int, high_water: int | None, kind: str, rows: int) -> None:
-        self.spark.createDataFrame([(version, high_water, kind, rows)], META_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._meta_path)
+        return read_catalog(self.spark, *(self._data_path(row["part"]) for row in parts))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> int:
+        """Write ``rows`` as a new part of ``version``, then record the change."""
+        _, high = self.state()
+        part = uuid.uuid4().hex
+        rows.select([F.col(f.name).cast(f.dataType) for f in schemas.CATALOG.fields]).write.parquet(self._data_path(part))
+        n, top = read_catalog(self.spark, self._data_path(part)).agg(F.count(F.lit(1)), F.max("id")).first()
+        high = max([v for v in (high, top) if v is not None], default=None)
+        change = self.spark.createDataFrame([(version, high, kind, n, part if n else None)], META_SCHEMA)
+        change.coalesce(1).write.mode("append").parquet(self._meta_path)
+        return n
 
     def append(self, rows: DataFrame, kind: str = "append") -> int:
-        """Append catalog rows to the current version and raise the high-water id.
-
-        Callers pass rows that were materialised from a plan over the current table,
-        never a lazy plan that still reads the folder being written.
-        """
-        version, high = self.state()
-        if version == 0:
-            version = 1
-        rows = rows.select([F.col(f.name).cast(f.dataType) for f in schemas.CATALOG.fields])
-        stats = rows.agg(F.count(F.lit(1)), F.max("id")).first()
-        n, top = stats[0], stats[1]
-        if n:
-            rows.write.mode("append").parquet(self._data_path(version))
-        new_high = max([v for v in (high, top) if v is not None], default=None)
-        self._record(version, new_high, kind, n)
-        return n
+        """Append catalog rows to the current version and raise the high-water id."""
+        return self._write(rows, max(self.state()[0], 1), kind)
 
     def replace(self, rows: DataFrame, kind: str = "delete") -> int:
         """Write ``rows`` as the next table version, keeping the high-water id."""
-        version, high = self.state()
-        rows = rows.select([F.col(f.name).cast(f.dataType) for f in schemas.CATALOG.fields])
-        rows.write.mode("overwrite").parquet(self._data_path(version + 1))
-        n = self.spark.read.parquet(self._data_path(version + 1)).count()
-        self._record(version + 1, high, kind, n)
-        return n
+        return self._write(rows, self.state()[0] + 1, kind)

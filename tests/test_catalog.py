@@ -14,8 +14,9 @@ from strumline.sources.catalog import CatalogStore
 CANDIDATE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CANDIDATES.fields)
 
 
-def _candidate(seq, iid, source, source_id, label="acoustic"):
-    return (seq, iid, source, label, source_id, None, f"f{seq}.jpg", None, "2024-01-01T00:00:00Z", "2024-01-02T00:00:00", None, 10, 10, 100, None)
+def _candidate(seq, name, source, source_id, label="acoustic"):
+    """A valid record whose id is derived from a short name."""
+    return (seq, str(uuid.uuid5(uuid.NAMESPACE_OID, name)), source, label, source_id, None, f"f{seq}.jpg", None, "2024-01-01T00:00:00Z", "2024-01-02T00:00:00", None, 10, 10, 100, None)
 
 
 def test_greedy_merge_two_keys(spark):
@@ -113,6 +114,47 @@ def test_strict_append_writes_nothing_on_conflict(spark, sf001, scratch):
     assert store.read().count() == 401
 
 
+def test_merge_rejects_malformed_ids_and_fills_missing_ones(spark):
+    valid = _candidate(1, "a", "MYSELF", None)
+    rows = [valid, (2, None, *valid[2:]), (3, "no-uuid", *valid[2:])]
+    batch = spark.createDataFrame(rows, CANDIDATE_DDL)
+    run = lambda: {r.seq: (r.status, r.internal_id) for r in cat.merge_candidates(batch, spark.createDataFrame([], schemas.CATALOG)).collect()}
+    first = run()
+    assert [first[i][0] for i in (1, 2, 3)] == ["inserted", "inserted", "rejected"]
+    assert uuid.UUID(first[2][1]) and first == run()
+
+
+def test_stopped_write_leaves_no_rows(spark, sf001, scratch):
+    store = CatalogStore(spark, f"{scratch}/catalog")
+    rows = spark.read.parquet(f"{sf001}/image_catalog.parquet")
+    rows.write.parquet(f"{store.root}/data/never-recorded")
+    assert store.read().count() == 0
+    store.append(rows, kind="load")
+    assert store.read().count() == rows.count()
+
+
+def test_jobs_write_what_they_report(spark, sf001, scratch):
+    store = CatalogStore(spark, f"{scratch}/catalog")
+    merged = plans.merge_candidates_into_catalog(spark, sf001, store.root).collect()
+    by_status = {s: sum(r.status == s for r in merged) for s in ("inserted", "skipped", "rejected")}
+    assert by_status["inserted"] and by_status["rejected"]
+    assert store.read().count() == 400 + by_status["inserted"]
+    rejects = spark.read.parquet(f"{store.root}/rejects")
+    assert {r.seq for r in rejects.collect()} == {r.seq for r in merged if r.status == "rejected"}
+    assert rejects.where("size(errors) = 0").count() == 0
+    again = plans.merge_candidates_into_catalog(spark, sf001, store.root)
+    assert again.where("status = 'inserted'").count() == 0
+    assert spark.read.parquet(f"{store.root}/rejects").count() == by_status["rejected"]
+    counts = spark.read.parquet(f"{store.root}/merge_counts").orderBy("merged_at").collect()
+    assert [r.inserted for r in counts] == [by_status["inserted"], 0]
+
+    before = store.read().count()
+    assert plans.append_strict(spark, sf001, store.root).count() > 0
+    assert store.read().count() == before
+    deleted = plans.delete_records(spark, sf001, store.root).where("deleted").count()
+    assert deleted and store.read().count() == before - deleted
+
+
 def test_paging_edges(spark):
     df = spark.range(1, 11).select(F.col("id"), (F.lit(1_700_000_000) + F.col("id") % 3).cast("timestamp").alias("ingested_at"))
     assert cat.page(df, limit=0).count() == 0
