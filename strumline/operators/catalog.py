@@ -290,7 +290,7 @@ def count_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     )
     cube = cube.withColumnRenamed("_gid", "_gid_c").withColumnRenamed("source", "_s").withColumnRenamed("label", "_l")
     joined = req.join(
-        F.broadcast(cube),
+        cube,
         (req["_gid"] == cube["_gid_c"]) & req["source"].eqNullSafe(cube["_s"]) & req["label"].eqNullSafe(cube["_l"]),
         "left",
     )
@@ -301,7 +301,7 @@ def newest_first() -> list[Column]:
     """Catalog page order: newest ``ingested_at`` first, ties by larger id."""
     return [F.desc("ingested_at"), F.desc("id")]
 
-# Pages up to this many rows are cut with a top-k; longer ones rank the whole table.
+# Pages that end within this many rows are cut with a top-k; later ones rank the whole table.
 _TOPK_LIMIT = 100_000
 
 
@@ -315,7 +315,7 @@ def page(catalog: DataFrame, limit: int | None = None, offset: int = 0, order: I
     skip = max(offset or 0, 0)
     if limit is not None and limit < 0:
         limit = None
-    if limit is not None and limit <= _TOPK_LIMIT:
+    if limit is not None and skip + limit <= _TOPK_LIMIT:
         if limit == 0:
             return catalog.limit(0).withColumn("position", F.lit(0).cast("long"))
         top = catalog.orderBy(*order).offset(skip).limit(limit) if skip else catalog.orderBy(*order).limit(limit)
