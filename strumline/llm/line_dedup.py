@@ -1,7 +1,7 @@
 """Remove lines that repeat earlier lines, by an exact set-similarity join.
 
-A line is its set of lower-cased words between spaces. Two lines match if the Jaccard similarity of their sets
-is at least ``similarity``, and the later line of a match (by document key, then line) is removed.
+A line is its set of lower-cased words, without punctuation. Two lines match if the Jaccard
+similarity of their sets is at least ``similarity``, and the later line of a match (by document key, then line) is removed.
 Only built-in functions are used:
 
 * Words are ordered by rarity in the corpus. Two sets that match must share a word among the
@@ -37,13 +37,15 @@ from strumline.session import cut_lineage
 SIMILARITY = 0.8
 MIN_CHARS = 20
 
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BUCKETS = 1 << 14
 _QUARTERS = ["q0", "q1", "q2", "q3"]
 _FIRST_WORDS = 6  # prefix words that the comparison with the earliest line uses
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    # A split at one character needs no pattern, which makes two steps faster than one.
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _BETWEEN_WORDS, " "), " "), "")
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:

@@ -98,6 +98,13 @@ def test_line_dedup_equals_pairwise_comparison(spark):
     assert kept[1] == texts[1] and kept[3].split("\n")[-2:] == ["short", ""] and kept[4] is None
 
 
+def test_line_dedup_ignores_punctuation(spark):
+    line = "the old harbour wall was rebuilt after the long winter storm"
+    texts = {1: line, 2: line.replace(" ", ", ").upper() + "!", 3: line.replace(" ", "\t") + "\r", 4: f"({line.replace(' ', '-')})"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: r["removed"] for r in repeated_lines(docs).collect()} == {1: [], 2: [0], 3: [0], 4: [0]}
+
+
 def test_alignment_equals_the_full_matrix():
     import numpy as np
 
