@@ -10,9 +10,10 @@ Only built-in functions are used:
 * Parity signatures bound from below in how many words two lines differ, which rules out most
   pairs that share a prefix word by chance: first 64 bits in the join, then 256 for each pair.
 * Lines of equal sets are reduced to the first before the join.
-* All lines that share one of their rarest words are first compared with the earliest of them,
-  which settles groups of near copies without expanding their pairs. Only lines that are still
-  there are then compared with all earlier ones.
+* If only removals are wanted, all lines that share one of their rarest words are first compared
+  with the earliest of them, which settles groups of near copies without expanding their pairs.
+  Only lines that are still there are then compared with all earlier ones. To count every match,
+  all pairs are compared at once.
 * What the filters leave is verified on the lines' full word sets.
 
 Rarity is the word count of one of 16,384 hash buckets. Any fixed order gives the same result; a
@@ -40,6 +41,7 @@ MIN_CHARS = 20
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BUCKETS = 1 << 14
 _QUARTERS = ["q0", "q1", "q2", "q3"]
+_BUSY = 1000  # lines of one prefix word that a task compares with all others of the word
 _FIRST_WORDS = 6  # prefix words that the comparison with the earliest line uses
 
 
@@ -112,9 +114,21 @@ def _postings(sets: DataFrame) -> DataFrame:
     )
 
 
+def _salted(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the postings' join with themselves. The left postings of a word that many lines
+    share are dealt over several salts, each of which meets all right ones."""
+    busy = postings.groupBy("word").count().where(F.col("count") > _BUSY)
+    busy = with_size_hint(cut_lineage(busy.select(F.col("word"), F.ceil(F.col("count") / _BUSY).cast("int").alias("salts"))))
+    both = postings.join(busy, "word", "left").withColumn("salts", F.coalesce("salts", F.lit(1)))
+    left = both.withColumn("salt", F.pmod(F.hash("at"), F.col("salts")))
+    right = both.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return left.drop("salts"), right.drop("salts")
+
+
 def _candidates(left: DataFrame, right: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of postings of one word that pass the length and positional filters."""
-    side = lambda rows, name: rows.select("word", *(F.col(c).alias(f"{c}_{name}") for c in ("at", "n", "sig", "p")))
+    """Pairs of postings of one word (and salt, if dealt) that pass the length and positional filters."""
+    shared = [c for c in ("word", "salt") if c in left.columns]
+    side = lambda rows, name: rows.select(*shared, *(F.col(c).alias(f"{c}_{name}") for c in ("at", "n", "sig", "p")))
     a, b = side(left, "a"), side(right, "b")
     needed = similarity / (1 + similarity) * (F.col("n_a") + F.col("n_b")) - 1e-9
     possible = F.least(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b"))
@@ -124,7 +138,7 @@ def _candidates(left: DataFrame, right: DataFrame, similarity: float) -> DataFra
         & (possible >= needed)
         & (differ <= F.col("n_a") + F.col("n_b") - 2 * needed)
     )
-    pairs = a.join(b, "word").where((F.col("at_a") < F.col("at_b")) & fits)
+    pairs = a.join(b, shared).where((F.col("at_a") < F.col("at_b")) & fits)
     return pairs.select(F.col("at_a").alias("early"), F.col("at_b").alias("late")).distinct()
 
 
@@ -138,11 +152,17 @@ def _plausible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
 
 
 def repeated_lines(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    similarity: float = SIMILARITY,
+    min_chars: int = MIN_CHARS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: ``key``, ``text_hash``, ``n_lines``, ``removed`` (0-based numbers of
-    the lines that repeat an earlier one) and ``n_links`` (verified matches of its lines with
-    lines of other words)."""
+    the lines that repeat an earlier one) and ``n_links`` (all matches of its lines with lines of
+    other words, where lines of equal words count as one, at the first). Without ``count_links``
+    only the matches that the removals need are looked for, and ``n_links`` is null."""
     rarity = _rarity(docs, text)
     n = F.size("words")
     lines = (
@@ -162,15 +182,18 @@ def repeated_lines(
     sets = sets.withColumn("sig", reduce(Column.bitwiseXOR, map(F.col, _QUARTERS)))
 
     verify = lambda pairs: _verified(_plausible(pairs, sets, similarity), docs, text, key, min_chars, similarity)
-    rarest = _postings(sets.withColumn("prefix", F.slice("prefix", 1, _FIRST_WORDS))).repartition("word")
-    heads = rarest.groupBy("word").agg(F.min(F.struct("at", "n", "sig", "p")).alias("x"), F.max("at").alias("last"))
-    heads = heads.where(F.col("x.at") < F.col("last")).select("word", "x.*")
-    first = verify(_candidates(heads, rarest, similarity))
-    settled = with_size_hint(cut_lineage(first.select(F.col("late").alias("at")).distinct()))
-    still = _postings(sets.join(settled, "at", "left_anti"))
-    second = verify(_candidates(_postings(sets), still, similarity).join(first, ["early", "late"], "left_anti"))
-
-    links = first.unionByName(second)
+    if count_links:
+        links = verify(_candidates(*_salted(_postings(sets)), similarity))
+    else:
+        rarest = _postings(sets.withColumn("prefix", F.slice("prefix", 1, _FIRST_WORDS))).repartition("word")
+        heads = rarest.groupBy("word").agg(F.min(F.struct("at", "n", "sig", "p")).alias("x"), F.max("at").alias("last"))
+        heads = heads.where(F.col("x.at") < F.col("last")).select("word", "x.*")
+        first = verify(_candidates(heads, rarest, similarity))
+        settled = with_size_hint(cut_lineage(first.select(F.col("late").alias("at")).distinct()))
+        still = _postings(sets.join(settled, "at", "left_anti"))
+        second = verify(_candidates(_postings(sets), still, similarity).join(first, ["early", "late"], "left_anti"))
+        links = first.unionByName(second)
+
     late = links.select(F.col("late").alias("at")).distinct()
     kept = sets.select("at").join(late, "at", "left_anti").groupBy("at.k", "at.h").agg(F.collect_list("at.l").alias("kept"))
     ends = links.select(F.col("early").alias("at")).unionByName(links.select(F.col("late").alias("at")))
@@ -188,14 +211,13 @@ def repeated_lines(
     found = found.join(kept, this(kept), "left").drop("k", "h")
     found = found.join(linked, this(linked), "left").drop("k", "h")
     removed = F.array_except("_lines", F.coalesce("kept", F.array().cast("array<int>")))
-    return found.select(
-        key, "text_hash", "n_lines", removed.alias("removed"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
+    n_links = F.coalesce("n_links", F.lit(0)) if count_links else F.lit(None)
+    return found.select(key, "text_hash", "n_lines", removed.alias("removed"), n_links.cast("long").alias("n_links"))
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
     """``docs`` without their repeated lines; documents of which no word is left go."""
-    found = repeated_lines(docs, text, key, **options).where(F.size("removed") > 0)
+    found = repeated_lines(docs, text, key, count_links=False, **options).where(F.size("removed") > 0)
     found = found.select(F.col(key).alias("_k"), F.col("text_hash").alias("_h"), "removed").dropDuplicates(["_k", "_h"])
     found = with_size_hint(cut_lineage(found))
     same = F.col(key).eqNullSafe(F.col("_k")) & (F.hash(F.col(text)) == F.col("_h"))

@@ -105,6 +105,19 @@ def test_line_dedup_ignores_punctuation(spark):
     assert {r["doc_id"]: r["removed"] for r in repeated_lines(docs).collect()} == {1: [], 2: [0], 3: [0], 4: [0]}
 
 
+def test_line_dedup_counts_every_match(spark, monkeypatch):
+    words = prose(60, 77).split()
+    texts = {k: " ".join(w for i, w in enumerate(words) if i != k) for k in range(12)}  # every two of them match
+    docs = spark.createDataFrame([*texts.items(), (50, texts[3]), (51, prose(30, 78))], "doc_id long, text string")
+    expected = {k: len({frozenset(t.split()) for t in texts.values()}) - 1 for k in texts} | {50: 0, 51: 0}
+    for busy in (1000, 3):
+        monkeypatch.setattr("strumline.llm.line_dedup._BUSY", busy)
+        got = repeated_lines(docs).collect()
+        assert {r["doc_id"]: r["n_links"] for r in got} == expected
+    alone = repeated_lines(docs, count_links=False).collect()
+    assert {r["doc_id"]: r["removed"] for r in alone} == {r["doc_id"]: r["removed"] for r in got}
+
+
 def test_alignment_equals_the_full_matrix():
     import numpy as np
 
