@@ -14,13 +14,16 @@ Only built-in functions are used:
   with the earliest of them, which settles groups of near copies without expanding their pairs.
   Only lines that are still there are then compared with all earlier ones. To count every match,
   all pairs are compared at once.
+* A short line alone says too little to be removed. It goes if a line next to it is removed and
+  both together repeat an earlier pair: the short line's words are the same and the other line
+  matches. This goes on along a passage; lines without words between do not matter.
 * What the filters leave is verified on the lines' full word sets.
 
 Rarity is the word count of one of 16,384 hash buckets. Any fixed order gives the same result; a
 rare word in a busy bucket only costs time.
 
-Defined results: null and empty texts have no lines to remove; lines shorter than ``min_chars``
-characters or without words are left alone; rows that repeat key and text are one document and
+Defined results: null and empty texts have no lines to remove; lines without words are left
+alone; lines shorter than ``min_chars`` characters go only with a repeated passage; rows that repeat key and text are one document and
 share its verdict; null keys come first; an empty table gives an empty result.
 """
 
@@ -60,13 +63,15 @@ def _rarity(docs: DataFrame, text: str) -> Column:
     return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
-def _rare_first(line: Column, rarity: Column) -> Column:
-    """The line's distinct words as numbers that sort by rarity: its level, then 56 hash bits."""
+def _rare_first(line: Column, beside: Column, rarity: Column) -> Column:
+    """The line's distinct words as numbers that sort by rarity: its level, then 56 hash bits. Next
+    to another short line they are other numbers."""
+    mark = F.when(beside.isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(beside))
 
     def code(word: Column) -> Column:
         h = F.xxhash64(word)
         level = F.get(rarity, F.pmod(h, F.lit(_BUCKETS)))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h.bitwiseXOR(mark), 8))
 
     return F.sort_array(F.array_distinct(F.transform(_words(line), code)))
 
@@ -79,14 +84,47 @@ def _parity(codes: Column, quarter: int) -> Column:
     return F.aggregate(mine, F.lit(0).cast("long"), lambda a, c: a.bitwiseXOR(bit(c)))
 
 
-def _lines(docs: DataFrame, text: str, key: str, min_chars: int) -> DataFrame:
-    """Each line that can be removed: where it stands (``at``) and its text."""
-    lines = docs.select(F.col(key).alias("k"), F.hash(F.col(text)).alias("h"), F.posexplode(F.split(F.col(text), "\n")).alias("l", "line"))
-    return lines.where(_removable(F.col("line"), min_chars)).select(F.struct("k", "h", "l").alias("at"), "line")
+def _worded(text: Column, min_chars: int) -> Column:
+    """The text's lines with words: number, line and whether it is short."""
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("l"), x.alias("line"), (F.length(x) < min_chars).alias("short")))
+    return F.filter(lines, lambda x: x["line"].rlike(PLAIN_WORD))
 
 
-def _removable(line: Column, min_chars: int) -> Column:
-    return (F.length(line) >= min_chars) & line.rlike(PLAIN_WORD)
+def _lines(docs: DataFrame, text: str, key: str, min_chars: int) -> DataFrame:
+    """What is compared: where it stands (``at``), its text and the short line ``beside`` it.
+
+    These are the long lines, at twice their number, and at odd places the pairs of a line with
+    words and the next one if either is short. Of a pair, one line is compared, and only with lines
+    that have the same short line on the same side."""
+    worded = docs.select(F.col(key).alias("k"), F.hash(F.col(text)).alias("h"), _worded(F.col(text), min_chars).alias("own"))
+    previous = F.concat(F.array(F.lit(None)), F.col("own"))
+    steps = worded.select("k", "h", F.explode(F.arrays_zip("own", previous.alias("previous"))).alias("x"))
+    steps = steps.select("k", "h", F.col("x.own").alias("x"), F.col("x.previous").alias("y")).where(F.col("x").isNotNull())
+    words = lambda line: F.array_join(F.array_sort(F.array_distinct(_words(line))), " ")
+    unit = lambda l, line, beside: F.struct(l.cast("int").alias("l"), line.alias("line"), beside.cast("string").alias("beside"))
+    x, y = F.col("x"), F.col("y")
+    alone = F.when(~x["short"], unit(2 * x["l"], x["line"], F.lit(None)))
+    after = F.when(x["short"], unit(2 * x["l"] + 1, y["line"], F.concat(F.lit("> "), words(x["line"]))))
+    before = F.when(y["short"], unit(2 * x["l"] + 1, x["line"], F.concat(F.lit("< "), words(y["line"]))))
+    pair = F.when(y.isNotNull(), F.coalesce(after, before))
+    units = steps.select("k", "h", F.explode(F.array_compact(F.array(alone, pair))).alias("u"))
+    return units.select(F.struct("k", "h", "u.l").alias("at"), "u.line", "u.beside")
+
+
+def _with_short(worded: Column, long: Column, pairs: Column) -> Column:
+    """The removed ``long`` lines and the short ones that repeated ``pairs`` link to them. All are
+    sorted as numbers whose last two bits tell a break between lines (0), a short line (1) and a removed one (2)."""
+    numbers = F.transform(worded, lambda x: x["l"])
+    short = F.transform(F.filter(worded, lambda x: x["short"]), lambda x: x["l"])
+    marked = F.concat(
+        F.transform(F.array_except(numbers, pairs), lambda l: 4 * l),
+        F.transform(short, lambda l: 4 * l + 1),
+        F.transform(long, lambda l: 4 * l + 2),
+    )
+    sign = lambda v: F.when(v % 4 == 0, "|").otherwise(F.concat(F.lit(" "), F.floor(v / 4).cast("string"), F.when(v % 4 == 2, "!").otherwise("")))
+    runs = F.split(F.array_join(F.transform(F.array_sort(marked), sign), ""), "\\|")
+    gone = F.array_join(F.filter(runs, lambda run: run.contains("!")), "")
+    return F.transform(F.regexp_extract_all(gone, F.lit("[0-9]+"), F.lit(0)), lambda l: l.cast("int"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, key: str, min_chars: int, similarity: float) -> DataFrame:
@@ -99,11 +137,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, key: str, min_chars:
         with_size_hint(cut_lineage(texts)), F.col(key).eqNullSafe(F.col("_k")) & (F.hash(F.col(text)) == F.col("_h")), "left_semi"
     )
     lines = _lines(sources, text, key, min_chars).join(wanted, "at").dropDuplicates(["at"])
-    sets = cut_lineage(lines.select("at", F.array_distinct(_words(F.col("line"))).alias("words")))
-    side = lambda name: sets.select(F.col("at").alias(name), F.col("words").alias(f"{name}_words"))
+    sets = cut_lineage(lines.select("at", "beside", F.array_distinct(_words(F.col("line"))).alias("words")))
+    side = lambda name: sets.select(F.col("at").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("beside", "words")))
     both = pairs.join(side("early"), "early").join(side("late"), "late")
     both = both.withColumn("common", F.size(F.array_intersect("early_words", "late_words")))
     union = F.size("early_words") + F.size("late_words") - F.col("common")
+    both = both.where(F.col("early_beside").eqNullSafe(F.col("late_beside")))
     return cut_lineage(both.where(F.col("common") >= similarity * union).select("early", "late"))
 
 
@@ -167,7 +206,7 @@ def repeated_lines(
     n = F.size("words")
     lines = (
         _lines(docs, text, key, min_chars)
-        .withColumn("words", _rare_first(F.col("line"), rarity))
+        .withColumn("words", _rare_first(F.col("line"), F.col("beside"), rarity))
         .select(
             "at",
             n.alias("n"),
@@ -197,20 +236,25 @@ def repeated_lines(
     late = links.select(F.col("late").alias("at")).distinct()
     kept = sets.select("at").join(late, "at", "left_anti").groupBy("at.k", "at.h").agg(F.collect_list("at.l").alias("kept"))
     ends = links.select(F.col("early").alias("at")).unionByName(links.select(F.col("late").alias("at")))
-    linked = ends.groupBy("at.k", "at.h").agg(F.count(F.lit(1)).alias("n_links"))
+    linked = ends.where("at.l % 2 = 0").groupBy("at.k", "at.h").agg(F.count(F.lit(1)).alias("n_links"))
 
-    all_lines = F.split(F.col(text), "\n")
-    numbers = F.transform(all_lines, lambda x, i: F.when(_removable(x, min_chars), i))
     found = docs.select(
         F.col(key),
         F.hash(F.col(text)).alias("text_hash"),
-        F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.array_compact(numbers), F.array().cast("array<int>")).alias("_lines"),
+        F.coalesce(F.size(F.split(F.col(text), "\n")), F.lit(0)).alias("n_lines"),
+        F.transform(_worded(F.col(text), min_chars), lambda x: F.struct(x["l"], x["short"])).alias("_worded"),
     )
     this = lambda other: F.col(key).eqNullSafe(other["k"]) & (F.col("text_hash") == other["h"])
     found = found.join(kept, this(kept), "left").drop("k", "h")
     found = found.join(linked, this(linked), "left").drop("k", "h")
-    removed = F.array_except("_lines", F.coalesce("kept", F.array().cast("array<int>")))
+    none = F.array().cast("array<int>")
+    kept_at = lambda odd: F.transform(F.filter(F.coalesce("kept", none), lambda l: l % 2 == odd), lambda l: F.floor(l / 2).cast("int"))
+    long = F.transform(F.filter("_worded", lambda x: ~x["short"]), lambda x: x["l"])
+    paired = F.filter("_worded", lambda x, i: (i > 0) & (x["short"] | F.get("_worded", i - 1)["short"]))
+    found = found.withColumn("_long", F.array_except(long, kept_at(0)))
+    found = found.withColumn("_pairs", F.array_except(F.transform(paired, lambda x: x["l"]), kept_at(1)))
+    partly = (F.size("_long") > 0) & (F.size("_pairs") > 0)
+    removed = F.coalesce(F.when(partly, _with_short(F.col("_worded"), F.col("_long"), F.col("_pairs"))).otherwise(F.col("_long")), none)
     n_links = F.coalesce("n_links", F.lit(0)) if count_links else F.lit(None)
     return found.select(key, "text_hash", "n_lines", removed.alias("removed"), n_links.cast("long").alias("n_links"))
 

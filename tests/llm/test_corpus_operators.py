@@ -118,6 +118,23 @@ def test_line_dedup_counts_every_match(spark, monkeypatch):
     assert {r["doc_id"]: r["removed"] for r in alone} == {r["doc_id"]: r["removed"] for r in got}
 
 
+def test_line_dedup_removes_whole_passages(spark):
+    line = prose(20, 60)
+    near = " ".join(line.split()[1:])
+    texts = {
+        1: f"Opening\n{line}\nIt ends.\n\nFor good.\nOther",
+        2: f"{prose(20, 61)}\nOPENING\n{line}\nIt ends\n\nFor good!\nUnlike",  # short lines on both sides
+        3: f"{near}\nIt ends.\nUnlike",  # next to a line that nearly matches
+        4: f"{prose(20, 62)}\nIt ends.\n{prose(20, 63)}",  # alone
+        5: f"{line}\nFor good.",  # not next to each other before
+        6: "It ends.\n\nFor good.",  # no longer line
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = {1: [], 2: [1, 2, 3, 5], 3: [0, 1], 4: [], 5: [0], 6: []}
+    for count_links in (True, False):
+        assert {r["doc_id"]: r["removed"] for r in repeated_lines(docs, count_links=count_links).collect()} == expected
+
+
 def test_alignment_equals_the_full_matrix():
     import numpy as np
 
