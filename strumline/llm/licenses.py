@@ -40,23 +40,28 @@ FAMILIES = [
     ("Artistic-1.0", "artistic", r"artistic licen[sc]e(?: v(?:ersion)?)? 1 0"),
     ("Artistic-2.0", "artistic", r"artistic licen[sc]e(?: v(?:ersion)?)?(?: 2 0)?"),
     ("BSL-1.0", "boost", r"boost software licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("BSD-2-Clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: licen[sc]e)"),
+    ("BSD-2-Clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)"),
+    ("BSD-2-Clause", "freebsd", r"freebsd licen[sc]e"),
     ("BSD-3-Clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd|revised bsd|bsd)(?: style)?(?: licen[sc]e)"),
     ("BSD-4-Clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)"),
-    ("0BSD", "bsd", r"(?:zero clause bsd|0 ?bsd|bsd zero clause)(?: licen[sc]e)"),
+    ("0BSD", "bsd", r"(?:zero clause bsd|0 bsd|bsd zero clause)(?: licen[sc]e)"),
+    ("0BSD", "0bsd", r"0bsd licen[sc]e"),
     ("BUSL-1.1", "business", r"business source licen[sc]e(?: v(?:ersion)?)?(?: 1 1)?"),
     ("CC0-1.0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    ("CC-BY-2.0", "by", r"(?:cc by|creative commons (?:licen[sc]e )?(?:by|attribution))(?: licen[sc]e)? 2 0"),
-    ("CC-BY-3.0", "by", r"(?:cc by|creative commons (?:licen[sc]e )?(?:by|attribution))(?: licen[sc]e)? 3 0"),
-    ("CC-BY-4.0", "by", r"(?:cc by|creative commons (?:licen[sc]e )?(?:by|attribution))(?: licen[sc]e)? 4 0"),
+    ("CC-BY-2.0", "by", r"cc by(?: licen[sc]e)? 2 0"),
+    ("CC-BY-2.0", "creative", r"creative commons (?:licen[sc]e )?(?:by|attribution)(?: licen[sc]e)? 2 0"),
+    ("CC-BY-3.0", "by", r"cc by(?: licen[sc]e)? 3 0"),
+    ("CC-BY-3.0", "creative", r"creative commons (?:licen[sc]e )?(?:by|attribution)(?: licen[sc]e)? 3 0"),
+    ("CC-BY-4.0", "by", r"cc by(?: licen[sc]e)? 4 0"),
+    ("CC-BY-4.0", "creative", r"creative commons (?:licen[sc]e )?(?:by|attribution)(?: licen[sc]e)? 4 0"),
     ("CC-BY-SA-3.0", "sa", r"cc by sa 3 0"),
     ("CC-BY-SA-4.0", "sa", r"cc by sa(?: 4 0)?"),
     ("CC-BY-NC-4.0", "nc", r"cc by nc(?: 4 0)?"),
     ("CC-BY-ND-4.0", "nd", r"cc by nd(?: 4 0)?"),
     ("CC-BY-NC-SA-4.0", "nc", r"cc by nc sa(?: 4 0)?"),
     ("CC-BY-NC-ND-4.0", "nc", r"cc by nc nd(?: 4 0)?"),
-    ("CC-BY-SA-4.0", "sharealike", r"creative commons attribution share ?alike(?: licen[sc]e)?(?: 4 0)?"),
-    ("CC-BY-NC-4.0", "noncommercial", r"creative commons attribution non ?commercial(?: licen[sc]e)?(?: 4 0)?"),
+    ("CC-BY-SA-4.0", "creative", r"creative commons attribution share ?alike(?: licen[sc]e)?(?: 4 0)?"),
+    ("CC-BY-NC-4.0", "creative", r"creative commons attribution non ?commercial(?: licen[sc]e)?(?: 4 0)?"),
     ("CDDL-1.0", "development", r"common development and distribution licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
     ("CECILL-2.1", "cecill", r"cecill(?: free software)? licen[sc]e(?: agreement)?(?: v(?:ersion)?)?(?: 2 1)?"),
     ("CPL-1.0", "common", r"common public licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
@@ -77,7 +82,8 @@ FAMILIES = [
     ("LGPL-3.0", "lesser", r"gnu lesser general public licen[sc]e(?: v(?:ersion)?)?(?: ?3(?: 0)?)?"),
     ("LGPL-2.0", "library", r"gnu library general public licen[sc]e(?: v(?:ersion)?)?(?: 2(?: 0)?)?"),
     ("LPPL-1.3c", "latex", r"latex project public licen[sc]e(?: v(?:ersion)?)?(?: 1 3c?)?"),
-    ("MIT", "mit", r"(?:expat|mit)(?: x11)? licen[sc]e"),
+    ("MIT", "mit", r"mit(?: x11)? licen[sc]e"),
+    ("MIT", "expat", r"expat(?: x11)? licen[sc]e"),
     ("MIT-0", "attribution", r"mit no attribution licen[sc]e"),
     ("MPL-1.1", "mozilla", r"mozilla public licen[sc]e(?: v(?:ersion)?)? 1 1"),
     ("MPL-2.0", "mozilla", r"mozilla public licen[sc]e(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
@@ -116,8 +122,8 @@ FORMS = {
     "name": (0.6, lambda name, words: name),
 }
 
-#: Every rule needs one of these letter sequences; most texts have none.
-_GATES = ["licen", "cc", "public domain"]
+#: Every rule needs one of these sequences in the words; most texts have none.
+GATES = ["licen", " cc", " creative commons ", " public domain ", " permission ", " permitted ", " redistribut", " copyright", " warrant", " free software "]
 
 
 def _spaced(identifier: str) -> str:
@@ -170,8 +176,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``licenses`` (the unsuppressed hits), ``n_base``, ``first_word``,
     ``last_word``, ``base_labels``, ``labels`` and ``score`` (the surest hit's confidence)."""
     body = F.coalesce(F.col(text), F.lit(""))
-    # lower() also folds other letters, so it only decides whether a text is looked at.
-    gate = F.exists(F.array(*(F.lit(g) for g in _GATES)), lambda g: F.contains(F.lower(body), g))
+    gated = lambda words: F.exists(F.array(*(F.lit(g) for g in GATES)), lambda g: F.contains(words, g))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.translate(body, upper, upper.lower()), _BETWEEN_WORDS, " "), F.lit(" "))
     phrases = _rule_table([(label, phrase.split()[0], phrase, 0, 0.5) for phrase, label in PHRASES.items()])
@@ -182,7 +187,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     joined = lambda values: F.array_join(F.array_sort(values), ",")
     return (
         docs.withColumn("n_words", F.regexp_count(body, F.lit(PLAIN_WORD)).cast("long"))
-        .withColumn("_words", F.when(gate, F.regexp_replace(spaced, " +", " ")))
+        .withColumn("_words", let(F.regexp_replace(spaced, " +", " "), lambda words: F.when(gated(words), words)))
         .withColumn("_base", when_gated(phrases))
         .withColumn("_found", when_gated(_rule_table(rules())))
         .withColumn("licenses", _unsuppressed(F.col("_found")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strumline.llm.contamination import find_benchmark_passages, remove_contaminated, remove_passages
 from strumline.llm.curriculum import curriculum, mix_sources
-from strumline.llm.licenses import rules, scan_licenses
+from strumline.llm.licenses import GATES, rules, scan_licenses
 from strumline.llm.line_dedup import drop_repeated_lines, repeated_lines
 from strumline.llm.near_duplicates import aligned_words, drop_near_duplicates, near_duplicate_classes
 from strumline.llm.quality_model import fit_quality_model, score_quality
@@ -208,6 +208,52 @@ def test_licences_suppress_contained_rules(spark):
     assert len(rules()) > 200 and all(re.compile(pattern) for _, _, pattern, _, _ in rules())
 
 
+def wordings(pattern):
+    """Every text that a licence rule's pattern matches: it has words, groups, choices and options."""
+    done, rest = [""], pattern
+    while rest:
+        if rest.startswith("(?:"):
+            depth, cuts = 0, [3]
+            for end, c in enumerate(rest):
+                depth += (c == "(") - (c == ")")
+                if c == "|" and depth == 1:
+                    cuts.append(end + 1)
+                if depth == 0:
+                    break
+            choices = [w for a, b in zip(cuts, [*(c - 1 for c in cuts[1:]), end]) for w in wordings(rest[a:b])]
+            rest = rest[end + 1 :]
+        elif rest[0] == "[":
+            inner, rest = rest[1:].split("]", 1)
+            choices = list(inner)
+        else:
+            choices, rest = [rest[0]], rest[1:]
+        if rest.startswith("?"):
+            choices, rest = ["", *choices], rest[1:]
+        done = [d + c for d in done for c in choices]
+    return done
+
+
+def test_licence_rules_pass_their_prefilters():
+    for label, keyword, pattern, _, _ in rules():
+        for text in wordings(pattern):
+            assert re.fullmatch(pattern, text), (label, text)
+            assert f" {keyword} " in f" {text} ", (label, keyword, text)
+            assert any(gate in f" {text} " for gate in GATES), (label, text)
+
+
+def test_licences_are_found_in_every_wording(spark):
+    texts = {
+        "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
+        "CC-BY-SA-4.0": "Creative Commons Attribution Share Alike",
+        "MIT": "Expat License",
+        "BSD-2-Clause": "FreeBSD license",
+        "0BSD": "0BSD license",
+        "Public-Domain": "released into the public\ndomain",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "expected string, text string")
+    assert {r["expected"]: r["labels"] for r in scan_licenses(docs).collect()} == {k: k for k in texts}
+
+
 def test_token_counts_equal_the_library(docs, rows):
     from tokenizers import Tokenizer
 
