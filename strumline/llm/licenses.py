@@ -2,7 +2,8 @@
 
 A text is reduced to its lower-cased words. Each licence family of ``FAMILIES`` gives one regular
 expression for each form in ``FORMS`` in which licences are declared; a rule runs only on texts
-that hold its keyword. A hit that lies inside another rule's hit is suppressed, and of hits over
+that hold its keyword. ``SENTENCES`` adds what licence texts and file headers say themselves, for
+copies that do not name their licence. A hit that lies inside another rule's hit is suppressed, and of hits over
 the same words the rule with the higher priority stays, so "gnu lesser general public license
 version 2 1" is not also reported as an unversioned one. Everything runs as built-in
 functions in the scan, without a shuffle.
@@ -122,8 +123,64 @@ FORMS = {
     "name": (0.6, lambda name, words: name),
 }
 
+#: Characteristic sentences of licence texts and of the headers that files carry, in words.
+#: ``BSD`` and ``CC`` stand for sentences that several licences of the family share.
+SENTENCES = [
+    ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    ("MIT", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("MIT-0", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided as is"),
+    ("NCSA", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("BSL-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("OFL-1.1", "permission is hereby granted free of charge to any person obtaining a copy of the font software to use study copy merge embed modify redistribute and sell modified and unmodified copies of the font software"),
+    ("BSD", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("BSD", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("BSD", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("BSD-2-Clause", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution this software is provided by"),
+    ("BSD-3-Clause", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-4-Clause", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("ISC", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is"),
+    ("HPND", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("PostgreSQL", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("Zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("Zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("Unlicense", "this is free and unencumbered software released into the public domain"),
+    ("Unlicense", "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary"),
+    ("WTFPL", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+    ("Apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("Apache-2.0", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of"),
+    ("GPL-2.0", "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("GPL-2.0", "gnu general public license as published by the free software foundation version 2"),
+    ("GPL-3.0", "gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("GPL-3.0", "gnu general public license as published by the free software foundation version 3"),
+    ("GPL-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("GPL", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("GPL-3.0", "the licenses for most software and other practical works are designed to take away your freedom to share and change the works"),
+    ("LGPL-2.0", "gnu library general public license as published by the free software foundation either version 2 of the license"),
+    ("LGPL-2.1", "gnu lesser general public license as published by the free software foundation either version 2 1 of the license"),
+    ("LGPL-3.0", "gnu lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("LGPL-3.0", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("AGPL-3.0", "gnu affero general public license as published by the free software foundation either version 3 of the license"),
+    ("AGPL-3.0", "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("GFDL-1.3", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license version 1 3"),
+    ("MPL-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("MPL-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("EPL-1.0", "this program and the accompanying materials are made available under the terms of the eclipse public license v1 0"),
+    ("EPL-2.0", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0"),
+    ("CDDL-1.0", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("CC0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("CC", "the work as defined below is provided under the terms of this creative commons public license"),
+    ("CC-BY-4.0", "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons attribution 4 0 international public license"),
+    ("CC-BY-SA-4.0", "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons attribution sharealike 4 0 international public license"),
+]
+
 #: Every rule needs one of these sequences in the words; most texts have none.
-GATES = ["licen", " cc", " creative commons ", " public domain ", " permission ", " permitted ", " redistribut", " copyright", " warrant", " free software "]
+GATES = [
+    "licen", " cc", " creative commons ", " public domain ",
+    " permission ", " permitted ", " redistribut", " copyright", " warrant", " free software ", " advertising materials ", " misrepresented ", " anyone is free to ",
+]
 
 
 def _spaced(identifier: str) -> str:
@@ -138,7 +195,8 @@ def rules() -> list[tuple[str, str, str, int, float]]:
             words = _spaced(label)
             needed = {"tag": "spdx", "link": words.split()[0]}.get(form, keyword)
             out.append((label, needed, build(name, words), len(out), score))
-    return out
+    # A sentence is its own keyword, so its pattern runs only where it matches.
+    return out + [(label, sentence, sentence, len(out) + i, 0.9) for i, (label, sentence) in enumerate(SENTENCES)]
 
 
 def _rule_table(entries: list[tuple[str, str, str, int, float]]) -> Column:

@@ -254,6 +254,16 @@ def test_licences_are_found_in_every_wording(spark):
     assert {r["expected"]: r["labels"] for r in scan_licenses(docs).collect()} == {k: k for k in texts}
 
 
+def test_licence_texts_are_found_without_their_names(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights"
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    gpl = "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or"
+    texts = {"MIT": grant, "BSD": bsd, "ISC": isc, "GPL-3.0,gpl": gpl, "": "They gave permission to use the hall."}
+    docs = spark.createDataFrame(list(texts.items()), "expected string, text string")
+    assert {r["expected"]: r["labels"] for r in scan_licenses(docs).collect()} == {k: k for k in texts}
+
+
 def test_token_counts_equal_the_library(docs, rows):
     from tokenizers import Tokenizer
 
