@@ -18,6 +18,8 @@ IS_WORD = (
     | ((_BYTES >= 0x61) & (_BYTES <= 0x7A))
     | (_BYTES >= 0x80)
 )
+#: Bytes that are no ASCII white space.
+IS_PRINTED = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -25,13 +27,13 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _KEPT = 1 << 16  # powers kept for texts up to this many bytes
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_BASE, _KEPT), _powers(_INVERSE, _KEPT)
+_UP, _DOWN = powers(_BASE, _KEPT), powers(_INVERSE, _KEPT)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -54,12 +56,14 @@ def texts(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 class Words:
-    """The words of one text: lower-cased bytes, the words' bounds, and a hash for each."""
+    """The words of one text: lower-cased bytes, the words' bounds, and a hash for each.
 
-    def __init__(self, raw: np.ndarray):
+    ``word_bytes`` tells for each byte value whether it belongs to a word."""
+
+    def __init__(self, raw: np.ndarray, word_bytes: np.ndarray = IS_WORD):
         self.data = LOWER[raw]
         inside = np.zeros(len(raw) + 2, dtype=np.int8)
-        inside[1:-1] = IS_WORD[raw]
+        inside[1:-1] = word_bytes[raw]
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.hashes = self._hash()
@@ -73,7 +77,7 @@ class Words:
         # A word's polynomial is a difference of prefix sums, shifted back to its start.
         n = len(self.data)
         sums = np.zeros(n + 1, dtype=np.uint64)
-        up, down = (_UP, _DOWN) if n <= _KEPT else (_powers(_BASE, n), _powers(_INVERSE, n))
+        up, down = (_UP, _DOWN) if n <= _KEPT else (powers(_BASE, n), powers(_INVERSE, n))
         np.cumsum(self.data * up[:n], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
 
