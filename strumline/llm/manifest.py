@@ -8,8 +8,8 @@ belongs to the dataset, without any other document.
 
 Siblings meet by equijoins of each level with itself: a node's index and its slot in the run give
 the indices of its siblings. On the way up, the node in slot zero gets the digests of its run and
-emits the parent; on the way down, every node gets those of its siblings and takes over its
-parent's proof. A group of the join is one run, whatever the size of the dataset.
+emits the parent; on the way down, every node finds its siblings at slot zero, with the parent's
+proof. A group of the join is one run, whatever the size of the dataset.
 
 Defined results: nulls differ from every value; a null group comes first; rows that repeat a key
 are separate leaves, ordered by their digest; a lone leaf is its group's subroot and a lone subroot
@@ -49,46 +49,39 @@ def folded(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda node, s: F.sha2(F.concat(s["before"], node, s["after"]), 256))
 
 
-def _with_siblings(nodes: DataFrame, wanted: Column, asking: Column) -> DataFrame:
-    """Join the ``asking`` nodes with those whose siblings they are: ``wanted`` has, for each node,
-    the indices of the siblings that get its digest."""
-    sent = nodes.select("tree", F.explode(wanted).alias("to"), F.struct(F.col("i").alias("at"), "digest").alias("x"))
-    sent = sent.groupBy("tree", "to").agg(F.sort_array(F.collect_list("x")).alias("siblings"))
-    return nodes.where(asking).join(sent.withColumnRenamed("to", "i"), ["tree", "i"])
-
-
-def _joined(nodes: Column) -> Column:
-    return F.array_join(F.transform(nodes, lambda x: x["digest"]), "")
-
-
-def _levels(leaves: DataFrame, fan_out: int) -> list[DataFrame]:
-    """From the leaves to the tops of all trees: tree, index, number of nodes in the tree's level, digest."""
-    levels, slot = [leaves], F.col("i") % fan_out
-    while levels[-1].where("n > 1").limit(1).count():
-        nodes = levels[-1].where("n > 1").select("tree", "i", "n", "digest")
-        firsts = _with_siblings(nodes, F.array(F.col("i") - slot), slot == 0)
-        parent = F.sha2(_joined(F.col("siblings")), 256).alias("digest")
+def _levels(leaves: DataFrame, fan_out: int) -> list[tuple[DataFrame, DataFrame | None]]:
+    """From the leaves to the tops of all trees: the nodes (tree, index, number of nodes in the
+    tree's level, digest), and the runs (index of the first node, digests) that become parents."""
+    nodes, levels = leaves, []
+    first = F.col("i") - F.col("i") % fan_out
+    while nodes.where("n > 1").limit(1).count():
+        several = nodes.where("n > 1").select("tree", "i", "n", "digest")
+        sent = several.select("tree", first.alias("first"), F.struct("i", "digest").alias("x"))
+        met = sent.groupBy("tree", "first").agg(F.sort_array(F.collect_list("x")).alias("run")).withColumnRenamed("first", "i")
+        runs = several.where(F.col("i") == first).drop("digest").join(met, ["tree", "i"])
+        runs = cut_lineage(runs.withColumn("run", F.transform("run", lambda x: x["digest"])))
+        levels.append((nodes, runs))
         up = lambda number: F.expr(f"({number} + {fan_out - 1}) div {fan_out}")
-        levels.append(cut_lineage(firsts.select("tree", up("i").alias("i"), up("n").alias("n"), parent)))
-    return levels
+        nodes = runs.select("tree", up("i").alias("i"), up("n").alias("n"), F.sha2(F.array_join("run", ""), 256).alias("digest"))
+    return [*levels, (nodes, None)]
 
 
-def _proofs(levels: list[DataFrame], tops: DataFrame, fan_out: int) -> DataFrame:
+def _proofs(levels: list[tuple[DataFrame, DataFrame | None]], tops: DataFrame, fan_out: int) -> DataFrame:
     """``subroot`` and ``proof`` for each leaf, given those of each tree's top node. A leaf's ``row``
     is kept."""
-    first = F.col("i") - F.col("i") % fan_out
-    run = F.sequence(first, F.least(first + fan_out, "n") - 1)
+    slot = (F.col("i") % fan_out).cast("int")
     above = None
-    for nodes in reversed(levels):
+    for nodes, runs in reversed(levels):
         own = ["tree", "i", *(c for c in nodes.columns if c == "row")]
         found = nodes.where("n = 1").join(tops, "tree").select(*own, "subroot", "proof")
-        if above is not None:
-            inner = _with_siblings(nodes.where("n > 1"), run, F.lit(True)).withColumn("run", F.expr(f"i div {fan_out}"))
-            inner = inner.join(above.withColumnRenamed("i", "run"), ["tree", "run"])
-            side = lambda those: _joined(F.filter("siblings", those))
-            step = F.struct(side(lambda x: x["at"] < F.col("i")).alias("before"), side(lambda x: x["at"] > F.col("i")).alias("after"))
+        if runs is not None:
+            parent = above.select("tree", (F.col("i") * fan_out).alias("first"), "subroot", "proof")
+            runs = runs.select("tree", F.col("i").alias("first"), "run").join(parent, ["tree", "first"])
+            inner = nodes.where("n > 1").withColumn("first", F.col("i") - slot).join(runs, ["tree", "first"])
+            before, after = F.slice("run", F.lit(1), slot), F.slice("run", slot + 2, F.lit(fan_out))
+            step = F.struct(F.array_join(before, "").alias("before"), F.array_join(after, "").alias("after"))
             found = found.unionByName(inner.select(*own, "subroot", F.concat(F.array(step), "proof").alias("proof")))
-        above = found if nodes is levels[0] else cut_lineage(found)
+        above = found if nodes is levels[0][0] else cut_lineage(found)
     return above
 
 
@@ -103,15 +96,16 @@ def with_proofs(leaves: DataFrame, key: str, group: str, leaf: str = "leaf", fan
     placed = placed.select("tree", (F.col("rank") - F.col("tree")).alias("i"), "n", "digest", "row")
 
     levels = _levels(placed, fan_out)
-    subroots = reduce(DataFrame.unionByName, (nodes.where("n = 1").select("tree", "digest") for nodes in levels))
+    subroots = reduce(DataFrame.unionByName, (nodes.where("n = 1").select("tree", "digest") for nodes, _ in levels))
     # Trees are numbered in the order of their groups.
     subroots = cut_lineage(with_global_rank(subroots, "tree"))
     count = subroots.count()
     upper = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("rank") - 1).alias("i"), F.lit(count).cast("long").alias("n"), "digest")
     upper_levels = _levels(upper, fan_out)
-    top = upper_levels[-1].first()
+    top_nodes = upper_levels[-1][0]
+    top = top_nodes.first()
     root = F.lit(top["digest"] if top else None).cast("string")
-    start = upper_levels[-1].select("tree", F.col("digest").alias("subroot"), F.array().cast(_STEP).alias("proof"))
+    start = top_nodes.select("tree", F.col("digest").alias("subroot"), F.array().cast(_STEP).alias("proof"))
     ends = _proofs(upper_levels, start, fan_out).select((F.col("i") + 1).alias("rank"), "proof")
     tops = cut_lineage(subroots.join(ends, "rank").select("tree", F.col("digest").alias("subroot"), "proof"))
 
