@@ -41,6 +41,7 @@ _IN_WORD = ~_BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 _CHUNK = 1 << 16  # bytes of text hashed at a time
 _LONG = 1 << 22  # texts of more bytes are cut between phrases
 _HELD = 1 << 21  # fingerprints that a task holds before it sends their counts
+_KEY_BITS = 48  # of a fingerprint, while phrases are narrowed down
 _BITS = 26  # the bit table of frequent fingerprints has 2**_BITS bits
 
 _BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2**64
@@ -137,7 +138,7 @@ def _counted(docs: DataFrame, sizes: list[int], frequent: dict[int, _Frequent])
 
         for piece in _pieces(batches):
             for words in sizes:
-                held.append(piece.fingerprints(_promising(piece, words, frequent), words))
+                held.append(piece.fingerprints(_promising(piece, words, frequent), words) >> np.uint64(64 - _KEY_BITS))
                 size += len(held[-1])
             if size > _HELD:
                 yield merged()
@@ -150,7 +151,7 @@ def _counted(docs: DataFrame, sizes: list[int], frequent: dict[int, _Frequent])
 
 def _table(counts: DataFrame, min_count: int) -> _Frequent:
     """The bit table of the frequent fingerprints: at most 2**_BITS / 64 rows reach the driver."""
-    at = F.shiftrightunsigned("fingerprint", 64 - _BITS)
+    at = F.shiftright("fingerprint", _KEY_BITS - _BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
     rows = counts.where(F.col("n") >= min_count).groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     words = np.zeros(1 << (_BITS - 6), np.int64)

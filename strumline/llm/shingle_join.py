@@ -4,7 +4,9 @@ The join is exact. It narrows down the pairs in three steps:
 
 * Shingles are ordered by rarity. Two sets that link share one of the first few of each, so only
   these are shuffled. Texts that share one form a bucket.
-* Each bucket's texts are compared with one of them. Buckets that become one component are done.
+* Small buckets are compared in full; in larger ones, each text with one of them. Buckets that
+  become one component are done. Parity signatures bound from below in how many shingles two texts
+  differ, so few pairs have to be read.
 * What is left is partitioned into groups of texts that share buckets. A token-group matrix holds
   the union of each group's shingles, and how many of its texts have each. It bounds a text's
   overlap with all others of its group: shingles that nobody else has can't be shared. Only texts
@@ -21,6 +23,8 @@ separate documents; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,6 +41,8 @@ PERCENT = 80
 
 _BUCKETS = 1 << 18
 _HELD = 1 << 20  # shingles that a task holds before it counts them
+_SMALL = 8  # texts in a bucket whose pairs are all compared
+_PARITIES = [f"q{i}" for i in range(8)]  # columns of 64 bits
 
 
 def _shingles(raw: np.ndarray) -> np.ndarray:
@@ -92,9 +98,14 @@ def _prefixes(counts, percent: int):
     return prefix
 
 
-@F.arrow_udf(T.BinaryType())
+@F.arrow_udf(T.StructType([*(T.StructField(q, T.LongType()) for q in _PARITIES), T.StructField("shingles", T.BinaryType())]))
 def _whole_set(column: pa.Array) -> pa.Array:
-    return pa.array([np.unique(_shingles(raw)).tobytes() for raw in texts(column)], pa.binary())
+    """A text's shingles, and whether the number of them in each of 512 hash buckets is odd."""
+    sets = [np.unique(_shingles(raw)) for raw in texts(column)]
+    odd = [np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=512) & 1 for s in sets]
+    parities = np.packbits(np.array(odd, np.uint8).reshape(-1, 512), axis=1).view(np.int64)
+    columns = [*(pa.array(q) for q in parities.T), pa.array([s.tobytes() for s in sets], pa.binary())]
+    return pa.StructArray.from_arrays(columns, [*_PARITIES, "shingles"])
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -112,7 +123,7 @@ def _own_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """For each text, how many of its shingles no other text of its group has (``own``)."""
     heads = buckets.groupBy("key").agg(F.min("id").alias("a"))
     groups = linked_components(buckets.join(heads, "key").select("a", F.col("id").alias("b")))
-    members = groups.select(F.col("node").alias("id"), F.col("component").alias("group")).join(sets, "id")
+    members = sets.join(with_size_hint(cut_lineage(groups.select(F.col("node").alias("id"), F.col("component").alias("group")))), "id")
     matrix = members.select("group", "id", F.explode(_listed("shingles")).alias("token")).groupBy("group", "token")
     single = matrix.agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id")).where("texts = 1")
     return single.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
@@ -121,50 +132,59 @@ def _own_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
 def _linked_texts(nodes: DataFrame, docs: DataFrame, text: str, percent: int) -> DataFrame:
     """The components (node, component) of distinct texts, given by id, number and rarest shingles."""
     postings = nodes.select("id", F.explode("rarest").alias("key")).repartition("key")
-    met = postings.groupBy("key").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a < _b")
-    buckets = cut_lineage(postings.join(met.select("key"), "key").join(nodes.select("id", "n"), "id"))
+    buckets = cut_lineage(postings.join(postings.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "key"))
     wanted = with_size_hint(cut_lineage(nodes.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "md5")))
     sources = docs.select(F.unhex(F.md5(F.col(text))).alias("md5"), F.col(text).alias("_text")).join(wanted, "md5")
-    sets = cut_lineage(sources.dropDuplicates(["id"]).select("id", _whole_set("_text").alias("shingles")))
+    sets = cut_lineage(sources.dropDuplicates(["id"]).select("id", _whole_set("_text").alias("s")).select("id", "s.*"))
+    facts = with_size_hint(cut_lineage(sets.drop("shingles").join(nodes.select("id", "n"), "id")))
 
-    def enough(common: Column) -> Column:
-        return (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
+    def enough(common: Column, n: Column) -> Column:
+        """Whether two texts of ``n`` shingles in total link if they share ``common``."""
+        return (100 + percent) * common >= percent * n
 
     def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s_{c}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        return cut_lineage(both.select("a", "b", enough(_common("s_a", "s_b")).alias("linked")))
-
-    def ordered(x: str, y: str) -> list[Column]:
-        """The pair's ids in order, and both sizes."""
-        return [F.least(f"{x}.id", f"{y}.id").alias("a"), F.greatest(f"{x}.id", f"{y}.id").alias("b"), F.col(f"{x}.n").alias("n_a"), F.col(f"{y}.n").alias("n_b")]
+        """The pairs (a, b) that may be similar, with the verdict on their whole sets."""
+        fact = lambda c: facts.select(F.col("id").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("n", *_PARITIES)))
+        both = pairs.distinct().join(fact("a"), "a").join(fact("b"), "b").withColumn("n", F.col("n_a") + F.col("n_b"))
+        differ = reduce(Column.__add__, (F.bit_count(F.col(f"{q}_a").bitwiseXOR(F.col(f"{q}_b"))) for q in _PARITIES))
+        both = both.where(enough(F.least("n_a", "n_b"), F.col("n")) & enough((F.col("n") - differ) / 2, F.col("n"))).select("a", "b", "n")
+        both = cut_lineage(both)
+        ids = both.select(F.col("a").alias("id")).unionByName(both.select(F.col("b").alias("id"))).distinct()
+        needed = sets.join(with_size_hint(cut_lineage(ids)), "id")
+        side = lambda c: needed.select(F.col("id").alias(c), F.col("shingles").alias(f"s_{c}"))
+        both = both.join(side("a"), "a").join(side("b"), "b")
+        return cut_lineage(both.select("a", "b", enough(_common("s_a", "s_b"), F.col("n")).alias("linked")))
+
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
 
     def with_centre(rows: DataFrame, rank: Column) -> DataFrame:
-        """Each text of a bucket with the bucket's first by ``rank``, if their sizes allow a link."""
-        centre = rows.groupBy("key").agg(F.min_by(F.struct("id", "n"), rank).alias("y"))
-        pairs = rows.select("key", F.struct("id", "n").alias("x")).join(centre, "key").where("x.id != y.id").select(*ordered("x", "y")).distinct()
-        return pairs.where(enough(F.least("n_a", "n_b")))
+        """Each text of a bucket with the bucket's first by ``rank``."""
+        centre = rows.groupBy("key").agg(F.min_by("id", rank).alias("centre"))
+        return rows.select("key", "id").join(centre, "key").where("id != centre").select(*pair("id", "centre"))
 
     def still_mixed(compared: DataFrame) -> DataFrame:
+        """The large buckets that hold several components."""
         components = linked_components(compared.where("linked").select("a", "b"))
-        labelled = buckets.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = labelled.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count(F.lit(1)).alias("_n"))
-        return cut_lineage(labelled.join(mixed.where("_a < _b and _n > 2").select("key"), "key", "left_semi"))
+        labelled = large.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = labelled.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+        return cut_lineage(labelled.join(mixed.select("key"), "key", "left_semi"))
 
-    compared = verified(with_centre(buckets, F.xxhash64("id")))
+    small, large = buckets.where(F.col("texts") <= _SMALL), buckets.where(F.col("texts") > _SMALL)
+    within = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key").where("a < b").select("a", "b")
+    compared = verified(within.unionByName(with_centre(large, F.xxhash64("id"))))
     left = still_mixed(compared)
     if left.limit(1).count():
-        own = with_size_hint(cut_lineage(_own_shingles(left, sets)))
-        bounded = lambda rows: rows.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-        opened = lambda rows: bounded(rows).where((100 - percent) * F.col("n") >= 100 * F.col("own"))
-        pairs = with_centre(opened(left), F.struct(F.col("own") / F.col("n"), F.xxhash64("id")))
+        own = _own_shingles(left, sets).join(nodes.select("id", "n"), "id", "right").withColumn("own", F.coalesce("own", F.lit(0)))
+        own = own.join(left.select("id").distinct(), "id", "left_semi").where((100 - percent) * F.col("n") >= 100 * F.col("own"))
+        opened = with_size_hint(cut_lineage(own))
+        pairs = with_centre(left.join(opened, "id"), F.struct(F.col("own") / F.col("n"), F.xxhash64("id")))
         compared = compared.unionByName(verified(pairs.join(compared, ["a", "b"], "left_anti")))
 
-        rest = opened(still_mixed(compared)).select("key", "component", F.struct("id", "n", "own").alias("x"))
+        rest = still_mixed(compared).join(opened, "id").select("key", "component", F.struct("id", "n", "own").alias("x"))
         other = rest.select("key", F.col("component").alias("_other"), F.col("x").alias("y"))
-        most = F.col("x.n") + F.col("y.n") - F.col("x.own") - F.col("y.own")  # twice what they can share
-        fits = (100 + percent) * F.least(most, 2 * F.least("x.n", "y.n")) >= 2 * percent * (F.col("x.n") + F.col("y.n"))
-        pairs = rest.join(other, "key").where((F.col("component") < F.col("_other")) & fits).select(*ordered("x", "y")).distinct()
+        n = F.col("x.n") + F.col("y.n")
+        fits = enough(F.least("x.n", "y.n"), n) & enough((n - F.col("x.own") - F.col("y.own")) / 2, n)
+        pairs = rest.join(other, "key").where((F.col("component") < F.col("_other")) & fits).select(*pair("x.id", "y.id"))
         compared = compared.unionByName(verified(pairs.join(compared, ["a", "b"], "left_anti")))
     return linked_components(compared.where("linked").select("a", "b"))
 
