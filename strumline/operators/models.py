@@ -3,14 +3,24 @@ inference with a caller-supplied model loaded once per Python worker."""
 
 from __future__ import annotations
 
+import io
+import zlib
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strumline.functions import scores as sc
+from strumline.functions.png import SIGNATURE, decode_png
+from strumline.session import ship_package
+
+try:  # optional JPEG codec
+    from PIL import Image  # type: ignore
+except ImportError:
+    Image = None
 
 # Per-channel normalisation of the classifier's input (ImageNet statistics).
 CHANNEL_MEAN = (0.485, 0.456, 0.406)
@@ -48,81 +58,52 @@ def to_input_tensor(rgb: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x.transpose(2, 0, 1), dtype=np.float32).reshape(-1)
 
 
-def preprocess(images: DataFrame, image_col: str = "image") -> DataFrame:
-    """Turn decoded images (Spark's image struct: height, width, nChannels, data in BGR
-    or BGRA order) into the classifier's flat CHW input tensor.
+def decode_image(data: bytes | None) -> tuple[np.ndarray | None, str]:
+    """The image's pixels (height x width x RGB) and ``ok``, or None and why there are none."""
+    data = data or b""
+    if data.startswith(SIGNATURE):
+        try:
+            return decode_png(data), "ok"
+        except (ValueError, zlib.error) as err:
+            return None, f"broken PNG: {err}"
+    if data.startswith(b"\xff\xd8\xff"):
+        if Image is None:
+            return None, "no JPEG codec installed"
+        try:
+            with Image.open(io.BytesIO(data)) as picture:
+                return np.asarray(picture.convert("RGB")), "ok"
+        except OSError as err:
+            return None, f"broken JPEG: {err}"
+    return None, "not a PNG or JPEG image" if data else "empty"
 
-    Alpha is dropped without blending and grey is replicated to three channels. Runs
-    as an Arrow-batched ``mapInPandas`` so whole partitions move in columnar batches.
-    """
-    schema = T.StructType(images.schema.fields + [T.StructField("tensor", T.ArrayType(T.FloatType()))])
 
-    def run(batches):
-        for pdf in batches:
-            tensors = []
-            for img in pdf[image_col]:
-                if img is None or img["data"] is None or img["height"] <= 0 or img["width"] <= 0:
-                    tensors.append(None)
-                    continue
-                h, w, c = int(img["height"]), int(img["width"]), int(img["nChannels"])
-                arr = np.frombuffer(bytes(img["data"]), dtype=np.uint8)
-                if arr.size != h * w * c:
-                    tensors.append(None)
-                    continue
-                arr = arr.reshape(h, w, c)
-                rgb = np.repeat(arr, 3, axis=2) if c == 1 else arr[:, :, [2, 1, 0]]
-                tensors.append(to_input_tensor(rgb).tolist())
-            pdf = pdf.copy()
-            pdf["tensor"] = tensors
-            yield pdf
-
-    return images.mapInPandas(run, schema)
-
-
-def decode_bytes(df: DataFrame, content_col: str) -> DataFrame:
-    """Decode encoded image bytes into Spark's image struct with an optional codec
-    (Pillow) on the workers; undecodable or truncated bytes give a NULL image."""
-    schema = T.StructType(
-        df.schema.fields
-        + [
-            T.StructField(
-                "image",
-                T.StructType(
-                    [
-                        T.StructField("height", T.IntegerType()),
-                        T.StructField("width", T.IntegerType()),
-                        T.StructField("nChannels", T.IntegerType()),
-                        T.StructField("data", T.BinaryType()),
-                    ]
-                ),
-            )
-        ]
-    )
+def input_tensors(images: DataFrame, content: str = "content") -> DataFrame:
+    """Replace the encoded images in ``content`` by ``status``, ``width``, ``height`` and the
+    classifier's input ``tensor``, which is null unless the status is ``ok``.
+
+    Images are decoded and sent on one by one, so a task holds few tensors at a time.
+    """
+    kept = [c for c in images.columns if c != content]
+    added = [("status", T.StringType()), ("width", T.IntegerType()), ("height", T.IntegerType()), ("tensor", T.ArrayType(T.FloatType()))]
+    schema = T.StructType([images.schema[c] for c in kept] + [T.StructField(*field) for field in added])
 
     def run(batches):
-        try:
-            import io
-
-            from PIL import Image  # type: ignore
-        except ImportError:
-            Image = None
-        for pdf in batches:
-            out = []
-            for b in pdf[content_col]:
-                img = None
-                if Image is not None and b is not None:
-                    try:
-                        with Image.open(io.BytesIO(bytes(b))) as im:
-                            rgb = np.asarray(im.convert("RGB"))[:, :, ::-1]
-                            img = {"height": rgb.shape[0], "width": rgb.shape[1], "nChannels": 3, "data": rgb.tobytes()}
-                    except Exception:
-                        img = None
-                out.append(img)
-            pdf = pdf.copy()
-            pdf["image"] = out
-            yield pdf
-
-    return df.mapInPandas(run, schema)
+        for batch in batches:
+            for k in range(batch.num_rows):
+                pixels, status = decode_image(batch.column(content)[k].as_py())
+                height, width = pixels.shape[:2] if pixels is not None else (None, None)
+                tensor = None if pixels is None else to_input_tensor(pixels)
+                values = [
+                    pa.array([status]),
+                    pa.array([width], pa.int32()),
+                    pa.array([height], pa.int32()),
+                    pa.array([tensor], pa.list_(pa.float32())),
+                ]
+                row = [batch.column(c).slice(k, 1) for c in kept]
+                yield pa.RecordBatch.from_arrays([*row, *values], [*kept, *(name for name, _ in added)])
+
+    ship_package(images.sparkSession)
+    return images.select(*kept, content).mapInArrow(run, schema)
 
 
 def recorded_outputs_model() -> Callable[[np.ndarray], np.ndarray]:

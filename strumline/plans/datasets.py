@@ -178,4 +178,6 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
+def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training images whose label is missing, conflicting or contradicted by the most similar images."""
+    return ds.label_reviews(read_table(spark, data_dir, "image_features"))

@@ -13,9 +13,11 @@ from strumline.operators import files as fo
 from strumline.operators import images as io
 from strumline.operators.catalog import max_issued_id
 from strumline.operators.ingest import STATUS_COLUMNS, ingest_statuses, new_catalog_rows, status_counts
+from strumline.operators.models import input_tensors
 from strumline.plans.catalog import open_store
-from strumline.session import cut_lineage, scratch_path
+from strumline.session import cut_lineage, prepare_session, scratch_path
 from strumline.sources.catalog import CatalogStore
+from strumline.sources.folders import read_tree
 from strumline.sources.tables import read_table
 
 
@@ -173,11 +175,14 @@ def profile_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode each stored image and turn it into the classifier's 3x224x224 input
-    tensor. Files whose stored bytes cannot be decoded (no codec installed, truncated
-    or non-image content) get ``decoded`` false and a NULL tensor."""
-    from strumline.operators.models import decode_bytes, preprocess
-
-    files = _files(spark, data_dir).select("path", "content")
-    tensors = preprocess(decode_bytes(files, "content").drop("content"))
-    return tensors.select("path", F.col("image").isNotNull().alias("decoded"), F.size("tensor").alias("tensor_size"), "tensor")
+    """Each complete image as the classifier's 3x224x224 input tensor, or why it has none."""
+    return input_tensors(read_table(spark, data_dir, "whole_images"))
+
+
+def read_image_folders(spark: SparkSession, folder: str, root: str = schemas.IMAGE_ROOT, out: str | None = None) -> DataFrame:
+    """Read the folder tree of images into the image file table, stored in ``out``, a new folder.
+    Paths are recorded as if the tree lay at ``root``."""
+    path = out or scratch_path(spark, "image-files")
+    relative = F.substring(F.col("path"), len(folder.rstrip("/")) + 1, 1 << 30)
+    read_tree(prepare_session(spark), folder).withColumn("path", F.concat(F.lit(root), relative)).write.parquet(path)
+    return spark.read.schema(schemas.FILES).parquet(path)

@@ -174,3 +174,11 @@ EVENTS = T.StructType(
 )
 
 EVENT_COLUMNS = [f.name for f in EVENTS.fields]
+
+WHOLE_IMAGES = T.StructType(
+    [
+        T.StructField("image_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)

@@ -16,6 +16,7 @@ _DECLARED = {
     "inference_log": schemas.LOG_LINES,
     "image_features": schemas.FEATURES,
     "eval_scores": schemas.EVAL_SCORES,
+    "whole_images": schemas.WHOLE_IMAGES,
 }
 
 
