@@ -16,7 +16,7 @@ def _col(c) -> Column:
 
 def has_zone(text) -> Column:
     """True for ISO text that carries 'Z' or an offset."""
-    return F.coalesce(_col(text).rlike(f"^{ISO_LOCAL}{ISO_ZONE}$"), F.lit(False))
+    return F.coalesce(_col(text).rlike(f"^{ISO_LOCAL}{ISO_ZONE}\\z"), F.lit(False))
 
 
 def parse_iso_zoned(text) -> Column:
@@ -28,7 +28,7 @@ def parse_iso_zoned(text) -> Column:
 def parse_iso_utc_default(text) -> Column:
     """The instant of ISO text where zone-less text is read as UTC (session zone must be UTC)."""
     t = _col(text)
-    ok = F.coalesce(t.rlike(f"^{ISO_LOCAL}{ISO_ZONE}?$"), F.lit(False))
+    ok = F.coalesce(t.rlike(f"^{ISO_LOCAL}{ISO_ZONE}?\\z"), F.lit(False))
     return F.when(ok, t.try_cast("timestamp"))
 
 

@@ -19,7 +19,7 @@ from strumline.functions.times import parse_iso_utc_default
 from strumline.operators.ranking import with_global_rank
 from strumline.session import cut_lineage
 
-UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 REQUIRED = ("original_filename", "width", "height", "filesize_bytes")
 
 

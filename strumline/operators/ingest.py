@@ -27,6 +27,7 @@ from strumline.operators.catalog import assign_ids
 from strumline.operators.files import scan_stage
 from strumline.operators.images import with_profile
 
+UNREADABLE = "unreadable or empty image header"
 STATUS_COLUMNS = ["path", "status", "source_id", "width", "height", "image_hash"]
 
 
@@ -43,7 +44,7 @@ def ingest_statuses(
     """
     raw = scan_stage(files, "raw", root=root)
     is_image = has_extension(F.col("file_name"), list(schemas.IMAGE_EXTENSIONS))
-    prof = with_profile(raw.withColumn("_image", is_image), path=None)
+    prof = with_profile(raw.withColumn("_image", is_image), path=None).drop("content")
     readable = F.col("image_format").isNotNull()
     status = (
         F.when(~F.col("_image"), "ignored")

@@ -12,7 +12,7 @@ from strumline.functions.paths import file_name, has_extension
 from strumline.operators import files as fo
 from strumline.operators import images as io
 from strumline.operators.catalog import max_issued_id
-from strumline.operators.ingest import STATUS_COLUMNS, ingest_statuses, new_catalog_rows, status_counts
+from strumline.operators.ingest import STATUS_COLUMNS, UNREADABLE, ingest_statuses, new_catalog_rows, status_counts
 from strumline.operators.models import input_tensors
 from strumline.plans.catalog import open_store
 from strumline.session import cut_lineage, prepare_session, scratch_path
@@ -147,7 +147,7 @@ def ingest_into_store(spark: SparkSession, files: DataFrame, store: CatalogStore
     status_counts(statuses.groupBy()).withColumn("ingested_at", F.current_timestamp()).write.mode("append").parquet(f"{store.root}/ingest_counts")
     if rejects_path:
         statuses.where(F.col("status") == "rejected").select(
-            "path", F.lit("unreadable or empty image header").alias("reason"), "image_hash", "length"
+            "path", F.lit(UNREADABLE).alias("reason"), "image_hash", "length"
         ).write.mode("append").parquet(rejects_path)
     return statuses
 

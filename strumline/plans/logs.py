@@ -34,7 +34,7 @@ def load_inference_log(spark: SparkSession, data_dir: str, out: str | None = Non
     lines = _lines(spark, data_dir)
     sinks.append_new_records(ev.quarantined_lines(lines), f"{root}/quarantine")
     sinks.append_new_events(ev.load_events(lines), f"{root}/events")
-    return spark.read.parquet(f"{root}/events").select(*schemas.EVENT_COLUMNS)
+    return sinks.read_events(spark, f"{root}/events").select(*schemas.EVENT_COLUMNS)
 
 
 def serialize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def write_events(spark: SparkSession, data_dir: str, log_path: str | None = None
     event ids are not written again) and summarise the written log per day."""
     target = log_path or scratch_path(spark, "event-log")
     sinks.append_new_events(valid_events(spark, data_dir), target, target + "-dead-letter")
-    written = spark.read.parquet(target)
+    written = sinks.read_events(spark, target)
     return written.groupBy("day").agg(F.count_distinct("event_id").alias("events"))
 
 
