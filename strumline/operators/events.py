@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strumline import schemas
 from strumline.functions.ids import stable_uuid
 from strumline.functions.times import has_zone, iso_utc_text
+from strumline.session import prepare_session
 
 PROBS = "all_class_probabilities"
 _STRING_FIELDS = ("session_id", "model_version", "image_filename", "image_hash", "image_format")
@@ -70,52 +71,40 @@ MESSAGE_FIELDS = [
 PROB_FIELDS = ["acoustic", "electric", "not_guitar"]
 
 
-def parse_messages(lines: DataFrame) -> DataFrame:
-    """Split each message into typed event columns with one JSON pass per object.
+_INTS = {"image_width_px": "int", "image_height_px": "int", "image_file_size_bytes": "bigint", "num_channels": "int"}
+_DOUBLES = ("confidence_score", "inference_latency_ms")
 
-    ``json_tuple`` reads all top-level fields at once (and the probabilities object in
-    a second, small pass); being a generator, it also keeps filters on the parsed
-    fields above the parse instead of re-parsing the text per field. Adds
-    ``is_object`` (the message is a JSON object), the typed fields (``m_<name>``) and
-    ``ts_text``; present-but-mistyped numbers become NULL.
-    """
-    top = lines.select(
-        "*",
-        # In brackets, text after the object's end makes the whole malformed.
-        (F.json_object_keys("message").isNotNull() & (F.coalesce(F.json_array_length(F.concat(F.lit("["), "message", F.lit("]"))), F.lit(0)) == 1)).alias("is_object"),
-        F.schema_of_variant(F.try_parse_json("message")).alias("shape"),
-        F.json_tuple("message", *MESSAGE_FIELDS).alias(*[f"j_{f}" for f in MESSAGE_FIELDS]),
-    )
-    nested = top.select("*", F.json_tuple(f"j_{PROBS}", *PROB_FIELDS).alias(*[f"jp_{f}" for f in PROB_FIELDS]))
-    ints = {"image_width_px": "int", "image_height_px": "int", "image_file_size_bytes": "bigint", "num_channels": "int"}
-    doubles = ["confidence_score", "inference_latency_ms"]
-    cols = [F.col(c) for c in lines.columns] + [F.col("is_object"), F.col("shape"), F.col("j_num_channels").alias("raw_num_channels")]
-    for f in MESSAGE_FIELDS:
-        if f == PROBS:
-            continue
-        j = F.col(f"j_{f}")
-        if f in ints:
-            cols.append(j.try_cast(ints[f]).alias(f"m_{f}"))
-        elif f in doubles:
-            cols.append(j.try_cast("double").alias(f"m_{f}"))
-        else:
-            cols.append(j.alias(f"m_{f}"))
-    for f in PROB_FIELDS:
-        cols.append(F.col(f"jp_{f}").try_cast("double").alias(f"m_prob_{f}"))
-        cols.append(F.col(f"jp_{f}").alias(f"raw_prob_{f}"))
-    return nested.select(*cols)
+# How a JSON value's type is written.
+_JSON_TEXT = "STRING"
+_JSON_INTEGER = r"BIGINT|DECIMAL\(\d+,0\)"
+_JSON_NUMBER = r"BIGINT|DECIMAL.*|DOUBLE|FLOAT"
 
 
-_JSON_TEXT = "STRING"
-_JSON_INTEGER = r"(BIGINT|DECIMAL\(\d+,0\))"
-_JSON_NUMBER = r"(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+def parse_messages(lines: DataFrame) -> DataFrame:
+    """Parse each message once, and read its typed fields from the parsed value.
+
+    Adds ``is_object`` (the message is a JSON object), the typed fields (``m_<name>``) and the
+    JSON type of each (``t_<name>``), null if it is absent or null; values of another type become
+    NULL. If a message repeats a name, the last value counts.
+    """
+    prepare_session(lines.sparkSession)
+    # In brackets, text after the object's end makes the whole malformed. As generated rows, the
+    # parsed value and its fields are computed once, whatever is filtered or read from them later.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("message"), F.lit("]")))
+    rows = lines.select("*", F.explode(F.array(parsed)).alias("_all"))
+    value = lambda path, kind: F.try_variant_get("_all", f"$[0]{path}", kind)
+    single = value("", "variant").isNotNull() & F.try_variant_get("_all", "$[1]", "variant").isNull()
+    is_object = F.coalesce(single & F.startswith(F.schema_of_variant(value("", "variant")), F.lit("OBJECT")), F.lit(False))
+    kinds = {f: _INTS.get(f, "double" if f in _DOUBLES else "string") for f in MESSAGE_FIELDS if f != PROBS}
+    fields = {f: (f".{f}", kind) for f, kind in kinds.items()} | {f"prob_{f}": (f".{PROBS}.{f}", "double") for f in PROB_FIELDS}
+    columns = [is_object.alias("is_object")]
+    for name, (path, kind) in fields.items():
+        columns += [value(path, kind).alias(f"m_{name}"), F.nullif(F.schema_of_variant(value(path, "variant")), F.lit("VOID")).alias(f"t_{name}")]
+    return rows.select(*lines.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def _is_json(field: str, kind: str) -> Column:
-    """Whether the message gives the field as that JSON type. ``json_tuple`` returns all values as
-    text; the types stand in the message's schema, ``OBJECT<name: TYPE, ...>``. Messages that
-    repeat a name have no schema and are judged by their values only."""
-    return F.coalesce(F.col("shape").rlike(rf"[< ]{field}: {kind}"), F.lit(True))
+    return F.col(f"t_{field}").rlike(f"^({kind})$")
 
 
 def validate_log_lines(lines: DataFrame) -> DataFrame:
@@ -124,31 +113,22 @@ def validate_log_lines(lines: DataFrame) -> DataFrame:
     JSON object)."""
     parsed = parse_messages(lines)
     ts = F.col("m_image_capture_timestamp")
+    whole = lambda name: _is_json(name, _JSON_INTEGER)
+    share = lambda name: _is_json(name, _JSON_NUMBER) & _in_unit(F.col(f"m_{name}"))
+    latency = F.col("m_inference_latency_ms")
     checks = [
-        ("image_capture_timestamp", has_zone(ts) & ts.try_cast("timestamp").isNotNull()),
-        *[(name, F.col(f"m_{name}").isNotNull() & _is_json(name, _JSON_TEXT)) for name in _STRING_FIELDS],
-        ("image_width_px", (F.col("m_image_width_px") >= 1) & _is_json("image_width_px", _JSON_INTEGER)),
-        ("image_height_px", (F.col("m_image_height_px") >= 1) & _is_json("image_height_px", _JSON_INTEGER)),
-        ("image_file_size_bytes", (F.col("m_image_file_size_bytes") >= 0) & _is_json("image_file_size_bytes", _JSON_INTEGER)),
-        (
-            "num_channels",
-            F.col("raw_num_channels").isNull() | (F.col("m_num_channels").between(1, 4) & _is_json("num_channels", _JSON_INTEGER)),
-        ),
+        ("image_capture_timestamp", _is_json("image_capture_timestamp", _JSON_TEXT) & has_zone(ts) & ts.try_cast("timestamp").isNotNull()),
+        *[(name, _is_json(name, _JSON_TEXT)) for name in _STRING_FIELDS],
+        ("image_width_px", whole("image_width_px") & (F.col("m_image_width_px") >= 1)),
+        ("image_height_px", whole("image_height_px") & (F.col("m_image_height_px") >= 1)),
+        ("image_file_size_bytes", whole("image_file_size_bytes") & (F.col("m_image_file_size_bytes") >= 0)),
+        ("num_channels", F.col("t_num_channels").isNull() | (whole("num_channels") & F.col("m_num_channels").between(1, 4))),
         ("predicted_class", F.col("m_predicted_class").isin(list(schemas.CLASSES))),
-        ("confidence_score", _in_unit(F.col("m_confidence_score")) & _is_json("confidence_score", _JSON_NUMBER)),
-        (f"{PROBS}.acoustic", _in_unit(F.col("m_prob_acoustic")) & _is_json("acoustic", _JSON_NUMBER)),
-        (f"{PROBS}.electric", _in_unit(F.col("m_prob_electric")) & _is_json("electric", _JSON_NUMBER)),
-        (
-            f"{PROBS}.not_guitar",
-            F.col("raw_prob_not_guitar").isNull() | (_in_unit(F.col("m_prob_not_guitar")) & _is_json("not_guitar", _JSON_NUMBER)),
-        ),
-        (
-            "inference_latency_ms",
-            F.col("m_inference_latency_ms").isNotNull()
-            & _is_json("inference_latency_ms", _JSON_NUMBER)
-            & ~F.isnan("m_inference_latency_ms")
-            & (F.col("m_inference_latency_ms") >= 0.0),
-        ),
+        ("confidence_score", share("confidence_score")),
+        (f"{PROBS}.acoustic", share("prob_acoustic")),
+        (f"{PROBS}.electric", share("prob_electric")),
+        (f"{PROBS}.not_guitar", F.col("t_prob_not_guitar").isNull() | share("prob_not_guitar")),
+        ("inference_latency_ms", _is_json("inference_latency_ms", _JSON_NUMBER) & ~F.isnan(latency) & (latency >= 0.0)),
     ]
     errors = F.when(~F.col("is_object"), F.array(F.lit("message"))).otherwise(_failing(checks))
     return (

@@ -38,12 +38,15 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     * No constraint propagation: the validators build wide CASE/array expressions, and
       inferring constraints from them made planning take seconds per query while
       adding no useful filter.
+    * JSON objects that repeat a name keep its last value instead of being malformed.
     * The package is shipped to the Python workers.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
         spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ship_package(spark)
     return spark
 

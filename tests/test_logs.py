@@ -70,6 +70,13 @@ def test_event_rules(spark):
     assert got[9] == (False, ["message"])
 
 
+def test_field_types_are_those_of_the_field_itself(spark):
+    repeated = json.dumps(_event())[:-1] + ', "session_id": 5}'
+    msgs = [_event(session_id=5, extra={"session_id": "s"}), repeated, _event(image_width_px="10"), _event(num_channels=None), json.dumps(_event()) + " x"]
+    got = [r.errors for r in ev.validate_log_lines(_lines(spark, msgs).unionByName(_lines(spark, ["x"]).withColumn("message", F.lit(None).cast("string")))).collect()]
+    assert got == [["session_id"], ["session_id"], ["image_width_px"], [], ["message"], ["message"]]
+
+
 def test_defaults_and_first_delivery(spark):
     msgs = [_event(num_channels=...), _event(event_id="e2")]
     lines = _lines(spark, msgs).unionByName(
