@@ -156,10 +156,8 @@ def _possible(similarity: float) -> Column:
     return (F.least("n_a", "n_b") >= similarity * longer) & (differ <= F.col("n_a") + F.col("n_b") - 2 * similarity * longer + 1e-6)
 
 
-def near_duplicate_classes(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, n_sketches: int = SKETCHES
-) -> DataFrame:
-    """One row per document: ``key``, ``text_md5`` and ``class_id``, the smallest key of its class."""
+def _grouped(docs: DataFrame, text: str, key: str, similarity: float = SIMILARITY, n_sketches: int = SKETCHES) -> DataFrame:
+    """One row per document: ``key``, ``text_md5`` and ``_group``, a name that its class shares."""
     ship_package(docs.sparkSession)
     digest = F.unhex(F.md5(F.col(text)))
     members = docs.select(F.col(key), digest.alias("text_md5"))
@@ -230,15 +228,21 @@ def near_duplicate_classes(
     # Back to documents: a text outside every component is a class with its copies.
     named = nodes.join(components, F.col("id") == F.col("node")).select("text_md5", "component")
     group = F.coalesce(F.col("component").cast("string"), F.hex("text_md5"), F.concat(F.lit("null "), F.col(key)), F.lit("null"))
-    grouped = cut_lineage(members.join(named, "text_md5", "left").select(key, "text_md5", group.alias("_group")))
+    return cut_lineage(members.join(named, "text_md5", "left").select(key, "text_md5", group.alias("_group")))
+
+
+def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
+    """One row per document: ``key``, ``text_md5`` and ``class_id``, the smallest key of its class."""
+    grouped = _grouped(docs, text, key, **options)
     smallest = grouped.groupBy("_group").agg(F.min(key).alias("class_id"))
     return grouped.join(smallest, "_group").drop("_group")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest key."""
-    classes = near_duplicate_classes(docs, text, key, **options)
-    first = classes.where(F.col(key).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_md5").alias("_md5"))
-    same = F.col(key).eqNullSafe(F.col("class_id")) & F.unhex(F.md5(F.col(text))).eqNullSafe(F.col("_md5"))
-    kept = docs.join(first, same)
-    return kept.dropDuplicates(["class_id"]).select(*docs.columns)
+    """``docs`` with one document of each class: the one with the smallest key. Documents of different
+    classes stay, also if they have the same key or none."""
+    first = _grouped(docs, text, key, **options).groupBy("_group").agg(F.min(F.struct(F.col(key).alias("k"), "text_md5")).alias("x"))
+    first = first.select("_group", F.col("x.k").alias("_k"), F.col("x.text_md5").alias("_md5"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("k"), F.unhex(F.md5(F.col(text))).alias("md5"))
+    kept = rows.join(first, F.col("k").eqNullSafe(F.col("_k")) & F.col("md5").eqNullSafe(F.col("_md5")))
+    return kept.dropDuplicates(["_group"]).select("row.*")

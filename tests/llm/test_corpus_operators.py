@@ -160,6 +160,14 @@ def test_near_duplicates_share_a_class(docs, rows):
     assert sorted(kept, key=str) == sorted([0, 3, 4, 5, 6, 7, 8, 10, 11, None], key=str)
 
 
+def test_near_duplicate_removal_keeps_documents_without_own_keys(spark):
+    rows = [(k, prose(60, 300 + i), i) for i, k in enumerate([None, None, None, 7, 7, 8])]
+    docs = spark.createDataFrame([*rows, (None, rows[5][1], 6)], "doc_id long, text string, class_id int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["class_id"] for r in kept.collect()) in ([0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 4, 6])
+
+
 def test_contamination_marks_every_word_of_a_window(spark):
     item, short = prose(25, 20), "tiny benchmark item"
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, short), (3, None), (4, "?!"), (None, prose(12, 21))], "item_id long, text string")
