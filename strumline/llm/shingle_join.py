@@ -23,6 +23,7 @@ separate documents; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -78,34 +79,32 @@ def _bucket_counts(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _prefixes(counts, percent: int):
-    """An Arrow function from texts to the number of their shingles and the rarest ones, at least one
-    of which every linked text shares."""
+    """An Arrow function from texts to the number of their shingles, whether that number is odd in each
+    of 512 hash buckets, and the rarest ones, at least one of which every linked text shares."""
 
-    @F.arrow_udf("n int, rarest array<long>")
+    @F.arrow_udf(", ".join(["n int", *(f"{q} long" for q in _PARITIES), "rarest array<long>"]))
     def prefix(column: pa.Array) -> pa.Array:
-        sizes, rarest = [], [np.zeros(0, np.uint64)]
+        sizes, odd, rarest = [], [], [np.zeros(0, np.uint64)]
         for raw in texts(column):
             own = np.unique(_shingles(raw))
             n = len(own)
             length = n + percent * -n // 100 + 1 if n else 0
             common = counts.value[(own & np.uint64(_BUCKETS - 1)).astype(np.int64)]
             sizes.append(n)
+            odd.append(np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=512) & 1)
             rarest.append(own[np.lexsort((own, common))[:length]])
         ends = pa.array(np.cumsum([len(r) for r in rarest]).astype(np.int32))
         lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rarest).astype(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), lists], ["n", "rarest"])
+        parities = np.packbits(np.array(odd, np.uint8).reshape(-1, 512), axis=1).view(np.int64)
+        columns = [pa.array(sizes, pa.int32()), *(pa.array(q) for q in parities.T), lists]
+        return pa.StructArray.from_arrays(columns, ["n", *_PARITIES, "rarest"])
 
     return prefix
 
 
-@F.arrow_udf(T.StructType([*(T.StructField(q, T.LongType()) for q in _PARITIES), T.StructField("shingles", T.BinaryType())]))
+@F.arrow_udf(T.BinaryType())
 def _whole_set(column: pa.Array) -> pa.Array:
-    """A text's shingles, and whether the number of them in each of 512 hash buckets is odd."""
-    sets = [np.unique(_shingles(raw)) for raw in texts(column)]
-    odd = [np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=512) & 1 for s in sets]
-    parities = np.packbits(np.array(odd, np.uint8).reshape(-1, 512), axis=1).view(np.int64)
-    columns = [*(pa.array(q) for q in parities.T), pa.array([s.tobytes() for s in sets], pa.binary())]
-    return pa.StructArray.from_arrays(columns, [*_PARITIES, "shingles"])
+    return pa.array([np.unique(_shingles(raw)).tobytes() for raw in texts(column)], pa.binary())
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -119,11 +118,12 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], pa.int32())
 
 
-def _own_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+def _own_shingles(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For each text, how many of its shingles no other text of its group has (``own``)."""
     heads = buckets.groupBy("key").agg(F.min("id").alias("a"))
     groups = linked_components(buckets.join(heads, "key").select("a", F.col("id").alias("b")))
-    members = sets.join(with_size_hint(cut_lineage(groups.select(F.col("node").alias("id"), F.col("component").alias("group")))), "id")
+    groups = cut_lineage(groups.select(F.col("node").alias("id"), F.col("component").alias("group")))
+    members = sets_of(groups.select("id")).join(with_size_hint(groups), "id")
     matrix = members.select("group", "id", F.explode(_listed("shingles")).alias("token")).groupBy("group", "token")
     single = matrix.agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id")).where("texts = 1")
     return single.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
@@ -133,10 +133,14 @@ def _linked_texts(nodes: DataFrame, docs: DataFrame, text: str, percent: int) ->
     """The components (node, component) of distinct texts, given by id, number and rarest shingles."""
     postings = nodes.select("id", F.explode("rarest").alias("key")).repartition("key")
     buckets = cut_lineage(postings.join(postings.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "key"))
-    wanted = with_size_hint(cut_lineage(nodes.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "md5")))
-    sources = docs.select(F.unhex(F.md5(F.col(text))).alias("md5"), F.col(text).alias("_text")).join(wanted, "md5")
-    sets = cut_lineage(sources.dropDuplicates(["id"]).select("id", _whole_set("_text").alias("s")).select("id", "s.*"))
-    facts = with_size_hint(cut_lineage(sets.drop("shingles").join(nodes.select("id", "n"), "id")))
+    facts = nodes.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "n", *_PARITIES)
+    facts = with_size_hint(cut_lineage(facts))
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """The whole shingle sets of these texts, read from one copy of each."""
+        wanted = with_size_hint(cut_lineage(nodes.select("id", "md5").join(ids, "id")))
+        sources = docs.select(F.unhex(F.md5(F.col(text))).alias("md5"), F.col(text).alias("_text")).join(wanted, "md5")
+        return cut_lineage(sources.dropDuplicates(["id"]).select("id", _whole_set("_text").alias("shingles")))
 
     def enough(common: Column, n: Column) -> Column:
         """Whether two texts of ``n`` shingles in total link if they share ``common``."""
@@ -150,7 +154,7 @@ def _linked_texts(nodes: DataFrame, docs: DataFrame, text: str, percent: int) ->
         both = both.where(enough(F.least("n_a", "n_b"), F.col("n")) & enough((F.col("n") - differ) / 2, F.col("n"))).select("a", "b", "n")
         both = cut_lineage(both)
         ids = both.select(F.col("a").alias("id")).unionByName(both.select(F.col("b").alias("id"))).distinct()
-        needed = sets.join(with_size_hint(cut_lineage(ids)), "id")
+        needed = sets_of(ids)
         side = lambda c: needed.select(F.col("id").alias(c), F.col("shingles").alias(f"s_{c}"))
         both = both.join(side("a"), "a").join(side("b"), "b")
         return cut_lineage(both.select("a", "b", enough(_common("s_a", "s_b"), F.col("n")).alias("linked")))
@@ -174,7 +178,7 @@ def _linked_texts(nodes: DataFrame, docs: DataFrame, text: str, percent: int) ->
     compared = verified(within.unionByName(with_centre(large, F.xxhash64("id"))))
     left = still_mixed(compared)
     if left.limit(1).count():
-        own = _own_shingles(left, sets).join(nodes.select("id", "n"), "id", "right").withColumn("own", F.coalesce("own", F.lit(0)))
+        own = _own_shingles(left, sets_of).join(nodes.select("id", "n"), "id", "right").withColumn("own", F.coalesce("own", F.lit(0)))
         own = own.join(left.select("id").distinct(), "id", "left_semi").where((100 - percent) * F.col("n") >= 100 * F.col("own"))
         opened = with_size_hint(cut_lineage(own))
         pairs = with_centre(left.join(opened, "id"), F.struct(F.col("own") / F.col("n"), F.xxhash64("id")))
@@ -198,7 +202,7 @@ def shingle_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     rows = docs.select(F.col(key).alias("k"), md5.alias("md5"), _prefixes(counts, percent)(F.col(text)).alias("s"))
     rows = cut_lineage(rows.select("k", "md5", "s.*"))
     nodes = rows.where("n > 0").groupBy("md5").agg(
-        F.first("n").alias("n"), F.first("rarest").alias("rarest"), F.min("k").alias("first"), F.count(F.lit(1)).alias("copies")
+        *(F.first(c).alias(c) for c in ("n", *_PARITIES, "rarest")), F.min("k").alias("first"), F.count(F.lit(1)).alias("copies")
     )
     nodes = cut_lineage(nodes.withColumn("id", F.monotonically_increasing_id()))
     components = _linked_texts(nodes, docs, text, percent)
