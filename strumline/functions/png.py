@@ -67,3 +67,12 @@ def decode_png(data: bytes) -> np.ndarray:
             raise ValueError("colour missing from the palette")
         return palette[pixels[:, :, 0]]
     return np.repeat(pixels[:, :, :1], 3, axis=2) if colour in (0, 4) else pixels[:, :, :3]
+
+
+def encode_png(pixels: np.ndarray) -> bytes:
+    """An RGB image (height x width x 3 samples of 8 bits) as a PNG file, without loss."""
+    height, width = pixels.shape[:2]
+    rows = np.concatenate([np.zeros((height, 1), np.uint8), pixels.reshape(height, width * 3)], axis=1)  # no row filter
+    parts = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)), (b"IDAT", zlib.compress(rows.tobytes())), (b"IEND", b"")]
+    chunk = lambda name, body: struct.pack(">I", len(body)) + name + body + struct.pack(">I", zlib.crc32(name + body))
+    return SIGNATURE + b"".join(chunk(*part) for part in parts)

@@ -49,11 +49,14 @@ def _resample_axis(arr: np.ndarray, out_len: int, axis: int) -> np.ndarray:
     return np.moveaxis(out, 0, axis)
 
 
+def resized(rgb: np.ndarray, height: int, width: int) -> np.ndarray:
+    """The image's samples at another size, not rounded."""
+    return _resample_axis(_resample_axis(rgb.astype(np.float64), height, 0), width, 1)
+
+
 def to_input_tensor(rgb: np.ndarray) -> np.ndarray:
     """HxWx3 uint8 RGB -> flat float32 CHW tensor resized to 224x224 and normalised."""
-    x = rgb.astype(np.float64) / 255.0
-    x = _resample_axis(x, INPUT_SIZE, 0)
-    x = _resample_axis(x, INPUT_SIZE, 1)
+    x = resized(rgb, INPUT_SIZE, INPUT_SIZE) / 255.0
     x = (x - np.array(CHANNEL_MEAN)) / np.array(CHANNEL_STD)
     return np.ascontiguousarray(x.transpose(2, 0, 1), dtype=np.float32).reshape(-1)
 

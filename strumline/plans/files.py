@@ -14,6 +14,7 @@ from strumline.operators import images as io
 from strumline.operators.catalog import max_issued_id
 from strumline.operators.ingest import STATUS_COLUMNS, UNREADABLE, ingest_statuses, new_catalog_rows, status_counts
 from strumline.operators.models import input_tensors
+from strumline.operators.near_copies import group_near_copies as grouped_copies
 from strumline.plans.catalog import open_store
 from strumline.session import cut_lineage, prepare_session, scratch_path
 from strumline.sources.catalog import CatalogStore
@@ -179,6 +180,14 @@ def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_tensors(read_table(spark, data_dir, "whole_images"))
 
 
+def group_near_copies(spark: SparkSession, pictures: DataFrame) -> DataFrame:
+    """Groups of resized or re-encoded copies among ``pictures`` (``image_id``, ``variant``, ``content``), of which
+    the largest is kept, originals first."""
+    prepare_session(spark)
+    found = grouped_copies(pictures, prefer=[F.col("variant") != "original", F.col("image_id")])
+    return found.select("image_id", "variant", "width", "height", "group_id", "keep")
+
+
 def read_image_folders(spark: SparkSession, folder: str, root: str = schemas.IMAGE_ROOT, out: str | None = None) -> DataFrame:
     """Read the folder tree of images into the image file table, stored in ``out``, a new folder.
     Paths are recorded as if the tree lay at ``root``."""
