@@ -5,8 +5,7 @@ over each chunk, each filter keeps its strongest response, and a weighted sum of
 chunk's evidence. The chunks' mean evidence becomes one probability.
 
 The network is fitted on the driver from a sample of at most ``TRAIN_DOCS`` labelled documents of
-each class, of which up to ``PIECES`` pieces are read; scoring reads whole texts in the tasks.
-The sample is picked by a hash of the key, so the same tables give the same model.
+each class. Their whole texts are read, in the chunks that scoring uses. The sample is picked by a hash of the key, so the same tables give the same model.
 
 Defined results: null and empty texts are scored as a text of no content; repeated rows are scored
 each; an empty table gives an empty result; without labels of both classes every score is the
@@ -26,9 +25,9 @@ from strumline.llm.words import texts
 from strumline.session import ship_package
 
 TRAIN_DOCS = 2_500
-#: Characters of the pieces read from each, spread over the text. Short ones teach the network not
-#: to take a short text's few responses for a lack of variety.
-PIECES = (700, 700, 250, 60)
+#: Bytes of the short pieces that training also reads, from the text's middle and end. They teach the network
+#: not to take a short text's few responses for a lack of variety.
+SHORT_PIECES = (250, 60)
 
 WIDTH = 6  # bytes that a filter sees
 FILTERS = 16
@@ -74,17 +73,20 @@ class ByteNetwork:
         return np.maximum(peaks, 0) @ self.weights + self.bias
 
 
-def train(pieces: list[bytes], good: np.ndarray, epochs: int = 10, rate: float = 0.01, batch: int = 64) -> ByteNetwork:
-    """Fit the network to text pieces by Adam; only each filter's strongest place gets a gradient."""
+def train(pieces: list[bytes], good: np.ndarray, share: np.ndarray, epochs: int = 10, rate: float = 0.01, batch: int = 64) -> ByteNetwork:
+    """Fit the network to text pieces by Adam; only each filter's strongest place gets a gradient.
+
+    ``share`` weighs the pieces: a document counts the same whatever its length.
+    """
     rng = np.random.default_rng(7)
     filters = rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32)
     weights = rng.normal(0, 0.3, FILTERS).astype(np.float32)
     bias = np.zeros(1, dtype=np.float32)
     state = [(p, np.zeros_like(p), np.zeros_like(p)) for p in (filters, weights, bias)]
     odds = THRESHOLD / (1 - THRESHOLD)
-    prior = float(good.mean())
+    prior = float(np.average(good, weights=share))
     # The sample holds as many of each class as there are; weigh it as if they came 1 to 1.
-    cost = np.where(good == 1, odds / prior, 1 / (1 - prior)).astype(np.float32)
+    cost = np.where(good == 1, odds / prior, 1 / (1 - prior)).astype(np.float32) * share
     cost /= cost.mean()
     length = max(WIDTH, min(CHUNK, max(map(len, pieces))))
     data = np.zeros((len(pieces), length + WIDTH), dtype=np.uint8)
@@ -122,17 +124,21 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", ke
     known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_good")).where("_key is not null")
     pick = lambda value: known.where(F.col("_good") == value).orderBy(F.xxhash64("_key"), "_key").limit(TRAIN_DOCS)
     sample = F.broadcast(pick(0).unionByName(pick(1)))
-    body = F.coalesce(F.col(text), F.lit(""))
-    start = lambda i, size: (F.greatest(F.length(body) - size, F.lit(0)) * i / (len(PIECES) - 1)).cast("int") + 1
-    cut = F.array_distinct(F.array(*(F.substring(body, start(i, size), F.lit(size)) for i, size in enumerate(PIECES))))
-    rows = docs.join(sample, F.col(key) == F.col("_key")).select("_key", "_good", F.explode(cut).alias("piece")).collect()
-    rows.sort(key=lambda r: (str(r["_key"]), r["piece"]))
-    good = np.array([r["_good"] for r in rows], dtype=np.float32)
+    body = F.encode(F.coalesce(F.col(text), F.lit("")), "utf-8")
+    size = F.length(body)
+    starts = F.sequence(F.lit(0), F.greatest(size - OVERLAP - 1, F.lit(0)), F.lit(CHUNK - OVERLAP))
+    piece = lambda start, length, share: F.struct(F.substring(body, start.cast("int") + 1, F.lit(length)).alias("piece"), share.alias("share"))
+    chunks = F.transform(starts, lambda at: piece(at, CHUNK, 2 / F.size(starts)))
+    short = [piece(F.greatest(size - length, F.lit(0)) / (2 - k), length, F.lit(1.0)) for k, length in enumerate(SHORT_PIECES)]
+    cut = F.inline(F.concat(chunks, F.array(*short)))
+    rows = docs.join(sample, F.col(key) == F.col("_key")).select("_key", "_good", cut).collect()
+    rows.sort(key=lambda r: (str(r["_key"]), r["piece"], r["share"]))
+    good, share = (np.array([r[c] for r in rows], dtype=np.float32) for c in ("_good", "share"))
     if len(set(good.tolist())) < 2:
         chance = np.clip(good.mean() if len(good) else 0.5, 0.001, 0.999)
         flat = np.zeros((WIDTH, 256, FILTERS), dtype=np.float32)
         return ByteNetwork(flat, np.zeros(FILTERS, dtype=np.float32), float(np.log(chance / (1 - chance))))
-    return train([r["piece"].encode() for r in rows], good)
+    return train([bytes(r["piece"]) for r in rows], good, share)
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork, text: str = "text", name: str = "score") -> DataFrame:
