@@ -31,87 +31,88 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: SPDX identifier, a word that every rule of the family needs, and the licence's name in words.
+#: Licences by SPDX identifier without the version: a word that every text naming them holds, the name in
+#: words, and the published versions. A name gives the version that follows it, or none.
 FAMILIES = [
-    ("AFL-3.0", "academic", r"academic free licen[sc]e(?: v(?:ersion)?)?(?: 3 0)?"),
-    ("AGPL-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: v(?:ersion)?)?(?: ?3(?: 0)?)?"),
-    ("Apache-1.1", "apache", r"apache (?:software )?licen[sc]e(?: v(?:ersion)?)? 1 1"),
-    ("Apache-2.0", "apache", r"apache (?:software )?licen[sc]e(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
-    ("APSL-2.0", "apple", r"apple public source licen[sc]e(?: v(?:ersion)?)?(?: 2 0)?"),
-    ("Artistic-1.0", "artistic", r"artistic licen[sc]e(?: v(?:ersion)?)? 1 0"),
-    ("Artistic-2.0", "artistic", r"artistic licen[sc]e(?: v(?:ersion)?)?(?: 2 0)?"),
-    ("BSL-1.0", "boost", r"boost software licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("BSD-2-Clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)"),
-    ("BSD-2-Clause", "freebsd", r"freebsd licen[sc]e"),
-    ("BSD-3-Clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd|revised bsd|bsd)(?: style)?(?: licen[sc]e)"),
-    ("BSD-4-Clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)"),
-    ("0BSD", "bsd", r"(?:zero clause bsd|0 bsd|bsd zero clause)(?: licen[sc]e)"),
-    ("0BSD", "0bsd", r"0bsd licen[sc]e"),
-    ("BUSL-1.1", "business", r"business source licen[sc]e(?: v(?:ersion)?)?(?: 1 1)?"),
-    ("CC0-1.0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    ("CC-BY-2.0", "by", r"cc by(?: licen[sc]e)? 2 0"),
-    ("CC-BY-2.0", "creative", r"creative commons (?:licen[sc]e )?(?:by|attribution)(?: licen[sc]e)? 2 0"),
-    ("CC-BY-3.0", "by", r"cc by(?: licen[sc]e)? 3 0"),
-    ("CC-BY-3.0", "creative", r"creative commons (?:licen[sc]e )?(?:by|attribution)(?: licen[sc]e)? 3 0"),
-    ("CC-BY-4.0", "by", r"cc by(?: licen[sc]e)? 4 0"),
-    ("CC-BY-4.0", "creative", r"creative commons (?:licen[sc]e )?(?:by|attribution)(?: licen[sc]e)? 4 0"),
-    ("CC-BY-SA-3.0", "sa", r"cc by sa 3 0"),
-    ("CC-BY-SA-4.0", "sa", r"cc by sa(?: 4 0)?"),
-    ("CC-BY-NC-4.0", "nc", r"cc by nc(?: 4 0)?"),
-    ("CC-BY-ND-4.0", "nd", r"cc by nd(?: 4 0)?"),
-    ("CC-BY-NC-SA-4.0", "nc", r"cc by nc sa(?: 4 0)?"),
-    ("CC-BY-NC-ND-4.0", "nc", r"cc by nc nd(?: 4 0)?"),
-    ("CC-BY-SA-4.0", "creative", r"creative commons attribution share ?alike(?: licen[sc]e)?(?: 4 0)?"),
-    ("CC-BY-NC-4.0", "creative", r"creative commons attribution non ?commercial(?: licen[sc]e)?(?: 4 0)?"),
-    ("CDDL-1.0", "development", r"common development and distribution licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("CECILL-2.1", "cecill", r"cecill(?: free software)? licen[sc]e(?: agreement)?(?: v(?:ersion)?)?(?: 2 1)?"),
-    ("CPL-1.0", "common", r"common public licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("ECL-2.0", "educational", r"educational community licen[sc]e(?: v(?:ersion)?)?(?: 2 0)?"),
-    ("Elastic-2.0", "elastic", r"elastic licen[sc]e(?: v(?:ersion)?)?(?: 2(?: 0)?)?"),
-    ("EPL-1.0", "eclipse", r"eclipse public licen[sc]e(?: v(?:ersion)?)? 1 0"),
-    ("EPL-2.0", "eclipse", r"eclipse public licen[sc]e(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
-    ("EUPL-1.2", "european", r"european union public licen[sc]e(?: v(?:ersion)?)?(?: 1 2)?"),
-    ("GFDL-1.3", "documentation", r"gnu free documentation licen[sc]e(?: v(?:ersion)?)?(?: 1 3)?"),
-    ("GPL-1.0", "general", r"gnu general public licen[sc]e(?: v(?:ersion)?)? 1(?: 0)?"),
-    ("GPL-2.0", "general", r"gnu general public licen[sc]e(?: v(?:ersion)?)? ?2(?: 0)?"),
-    ("GPL-3.0", "general", r"gnu general public licen[sc]e(?: v(?:ersion)?)? ?3(?: 0)?"),
-    ("GPL", "general", r"(?:gnu )?general public licen[sc]e"),
-    ("HPND", "historical", r"historical permission notice and disclaimer licen[sc]e"),
-    ("IPL-1.0", "ibm", r"ibm public licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("ISC", "isc", r"isc licen[sc]e"),
-    ("LGPL-2.1", "lesser", r"gnu lesser general public licen[sc]e(?: v(?:ersion)?)? 2 1"),
-    ("LGPL-3.0", "lesser", r"gnu lesser general public licen[sc]e(?: v(?:ersion)?)?(?: ?3(?: 0)?)?"),
-    ("LGPL-2.0", "library", r"gnu library general public licen[sc]e(?: v(?:ersion)?)?(?: 2(?: 0)?)?"),
-    ("LPPL-1.3c", "latex", r"latex project public licen[sc]e(?: v(?:ersion)?)?(?: 1 3c?)?"),
-    ("MIT", "mit", r"mit(?: x11)? licen[sc]e"),
-    ("MIT", "expat", r"expat(?: x11)? licen[sc]e"),
-    ("MIT-0", "attribution", r"mit no attribution licen[sc]e"),
-    ("MPL-1.1", "mozilla", r"mozilla public licen[sc]e(?: v(?:ersion)?)? 1 1"),
-    ("MPL-2.0", "mozilla", r"mozilla public licen[sc]e(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
-    ("MS-PL", "microsoft", r"microsoft public licen[sc]e"),
-    ("MS-RL", "microsoft", r"microsoft reciprocal licen[sc]e"),
-    ("NCSA", "illinois", r"university of illinois(?: ncsa)?(?: open source)? licen[sc]e"),
-    ("ODbL-1.0", "database", r"open database licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("ODC-By-1.0", "commons", r"open data commons attribution licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("OFL-1.1", "font", r"(?:sil )?open font licen[sc]e(?: v(?:ersion)?)?(?: 1 1)?"),
-    ("OpenSSL", "openssl", r"openssl licen[sc]e"),
-    ("OSL-3.0", "open", r"open software licen[sc]e(?: v(?:ersion)?)?(?: 3 0)?"),
-    ("PHP-3.01", "php", r"php licen[sc]e(?: v(?:ersion)?)?(?: 3 01)?"),
-    ("PostgreSQL", "postgresql", r"postgresql licen[sc]e"),
-    ("PSF-2.0", "python", r"python(?: software foundation)? licen[sc]e(?: v(?:ersion)?)?(?: 2)?"),
-    ("QPL-1.0", "q", r"q public licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("Ruby", "ruby", r"ruby(?: s)? licen[sc]e"),
-    ("SSPL-1.0", "server", r"server side public licen[sc]e(?: v(?:ersion)?)?(?: 1)?"),
-    ("Unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("UPL-1.0", "universal", r"universal permissive licen[sc]e(?: v(?:ersion)?)?(?: 1 0)?"),
-    ("Vim", "vim", r"vim licen[sc]e"),
-    ("W3C", "w3c", r"w3c software(?: notice and)? licen[sc]e"),
-    ("WTFPL", "want", r"do what the fuck you want to public licen[sc]e"),
-    ("Zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
-    ("ZPL-2.1", "zope", r"zope public licen[sc]e(?: v(?:ersion)?)?(?: 2 1)?"),
-    ("Public-Domain", "domain", r"(?:released into|in|dedicated to) the public domain"),
+    ("AFL", "academic", r"academic free licen[sc]e", "1.1 1.2 2.0 2.1 3.0"),
+    ("AGPL", "affero", r"(?:gnu )?affero general public licen[sc]e", "1.0 3.0"),
+    ("Apache", "apache", r"apache (?:software )?licen[sc]e", "1.0 1.1 2.0"),
+    ("APSL", "apple", r"apple public source licen[sc]e", "1.0 1.1 1.2 2.0"),
+    ("Artistic", "artistic", r"artistic licen[sc]e", "1.0 2.0"),
+    ("BSL", "boost", r"boost software licen[sc]e", "1.0"),
+    ("BSD-2-Clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)", ""),
+    ("BSD-2-Clause", "freebsd", r"freebsd licen[sc]e", ""),
+    ("BSD-3-Clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd|revised bsd)(?: style)?(?: licen[sc]e)", ""),
+    ("BSD-4-Clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)", ""),
+    ("BSD", "bsd", r"bsd(?: style)? licen[sc]e", ""),
+    ("0BSD", "bsd", r"(?:zero clause bsd|0 bsd|bsd zero clause)(?: licen[sc]e)", ""),
+    ("0BSD", "0bsd", r"0bsd licen[sc]e", ""),
+    ("BUSL", "business", r"business source licen[sc]e", "1.0 1.1"),
+    ("CC0", "cc0", r"(?:creative commons )?cc0", "1.0"),
+    ("CC-BY", "by", r"cc by(?: licen[sc]e)?", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY", "creative", r"creative commons (?:licen[sc]e )?(?:by|attribution)(?: licen[sc]e)?", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY", "creativecommons", r"creativecommons org licenses by", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-SA", "sa", r"cc by sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-SA", "creative", r"creative commons attribution share ?alike(?: licen[sc]e)?", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-SA", "creativecommons", r"creativecommons org licenses by sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC", "nc", r"cc by nc", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC", "creative", r"creative commons attribution non ?commercial(?: licen[sc]e)?", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC", "creativecommons", r"creativecommons org licenses by nc", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-ND", "nd", r"cc by nd", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-ND", "creative", r"creative commons attribution no ?deriv(?:s|atives)(?: licen[sc]e)?", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC-SA", "nc", r"cc by nc sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC-SA", "creative", r"creative commons attribution non ?commercial share ?alike(?: licen[sc]e)?", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC-ND", "nc", r"cc by nc nd", "1.0 2.0 2.5 3.0 4.0"),
+    ("CC-BY-NC-ND", "creative", r"creative commons attribution non ?commercial no ?deriv(?:s|atives)(?: licen[sc]e)?", "1.0 2.0 2.5 3.0 4.0"),
+    ("CDDL", "development", r"common development and distribution licen[sc]e", "1.0 1.1"),
+    ("CECILL", "cecill", r"cecill(?: free software)? licen[sc]e(?: agreement)?", "1.0 1.1 2.0 2.1"),
+    ("CPL", "common", r"common public licen[sc]e", "1.0"),
+    ("ECL", "educational", r"educational community licen[sc]e", "1.0 2.0"),
+    ("Elastic", "elastic", r"elastic licen[sc]e", "2.0"),
+    ("EPL", "eclipse", r"eclipse public licen[sc]e", "1.0 2.0"),
+    ("EUPL", "european", r"european union public licen[sc]e", "1.0 1.1 1.2"),
+    ("GFDL", "documentation", r"(?:gnu )?free documentation licen[sc]e", "1.1 1.2 1.3"),
+    ("GPL", "general", r"(?:gnu )?general public licen[sc]e", "1.0 2.0 3.0"),
+    ("GPL", "gpl", r"(?:gnu )?gpl", "1.0 2.0 3.0"),
+    ("HPND", "historical", r"historical permission notice and disclaimer licen[sc]e", ""),
+    ("IPL", "ibm", r"ibm public licen[sc]e", "1.0"),
+    ("ISC", "isc", r"isc licen[sc]e", ""),
+    ("LGPL", "lesser", r"(?:gnu )?lesser general public licen[sc]e", "2.1 3.0 2.0"),
+    ("LGPL", "library", r"(?:gnu )?library general public licen[sc]e", "2.0"),
+    ("LGPL", "lgpl", r"(?:gnu )?lgpl", "2.1 3.0 2.0"),
+    ("AGPL", "agpl", r"(?:gnu )?agpl", "1.0 3.0"),
+    ("LPPL", "latex", r"latex project public licen[sc]e", "1.0 1.1 1.2 1.3c"),
+    ("MIT", "mit", r"mit(?: x11)? licen[sc]e", ""),
+    ("MIT", "expat", r"expat(?: x11)? licen[sc]e", ""),
+    ("MIT-0", "attribution", r"mit no attribution licen[sc]e", ""),
+    ("MPL", "mozilla", r"mozilla public licen[sc]e", "1.0 1.1 2.0"),
+    ("MS-PL", "microsoft", r"microsoft public licen[sc]e", ""),
+    ("MS-RL", "microsoft", r"microsoft reciprocal licen[sc]e", ""),
+    ("NCSA", "illinois", r"university of illinois(?: ncsa)?(?: open source)? licen[sc]e", ""),
+    ("ODbL", "database", r"open database licen[sc]e", "1.0"),
+    ("ODC-By", "commons", r"open data commons attribution licen[sc]e", "1.0"),
+    ("OFL", "font", r"(?:sil )?open font licen[sc]e", "1.0 1.1"),
+    ("OpenSSL", "openssl", r"openssl licen[sc]e", ""),
+    ("OSL", "open", r"open software licen[sc]e", "1.0 1.1 2.0 2.1 3.0"),
+    ("PHP", "php", r"php licen[sc]e", "3.0 3.01"),
+    ("PostgreSQL", "postgresql", r"postgresql licen[sc]e", ""),
+    ("PSF", "python", r"python(?: software foundation)? licen[sc]e", "2.0"),
+    ("QPL", "q", r"q public licen[sc]e", "1.0"),
+    ("Ruby", "ruby", r"ruby(?: s)? licen[sc]e", ""),
+    ("SSPL", "server", r"server side public licen[sc]e", "1.0"),
+    ("Unlicense", "unlicense", r"(?:the )?unlicense", ""),
+    ("UPL", "universal", r"universal permissive licen[sc]e", "1.0"),
+    ("Vim", "vim", r"vim licen[sc]e", ""),
+    ("W3C", "w3c", r"w3c software(?: notice and)? licen[sc]e", ""),
+    ("WTFPL", "want", r"do what the fuck you want to public licen[sc]e", ""),
+    ("Zlib", "zlib", r"zlib(?: libpng)? licen[sc]e", ""),
+    ("ZPL", "zope", r"zope public licen[sc]e", "1.1 2.0 2.1"),
+    ("Public-Domain", "domain", r"(?:released into|in|dedicated to) the public domain", ""),
 ]
 
+#: Names that are written as one word with their version, as in "GPLv3".
+JOINED = {"GPL": "2.0 3.0", "LGPL": "2.1 3.0 2.0", "AGPL": "3.0"}
+
 _GRANT = r"(?:licen[sc]ed|released|distributed|available|provided|published)(?: to you)? under(?: the)?(?: terms (?:of|and conditions of))?(?: the)? "
 
 #: Form: confidence and how it is built from the family's name and its identifier in words.
@@ -178,7 +179,7 @@ SENTENCES = [
 
 #: Every rule needs one of these sequences in the words; most texts have none.
 GATES = [
-    "licen", " cc", " creative commons ", " public domain ",
+    "licen", " cc", " creative commons ", " public domain ", "gpl",
     " permission ", " permitted ", " redistribut", " copyright", " warrant", " free software ", " advertising materials ", " misrepresented ", " anyone is free to ",
 ]
 
@@ -187,14 +188,33 @@ def _spaced(identifier: str) -> str:
     return "".join(c if c.isalnum() else " " for c in identifier.lower())
 
 
+def _number(version: str) -> str:
+    """A version as it is written in words: "2 1", and "2" or "2 0"."""
+    first, rest = version.split(".")
+    return rf"{first}(?: 0)?" if rest == "0" else f"{first} {rest}"
+
+
+def _named() -> list[tuple[str, str, str]]:
+    """Label, keyword and pattern of every licence name, with each version and without one."""
+    out = []
+    for label, keyword, name, versions in FAMILIES:
+        out += [(f"{label}-{v}", keyword, rf"{name} (?:v(?:ersion)? ?)?{_number(v)}") for v in versions.split()]
+        out.append((label, keyword, name))
+    for label, versions in JOINED.items():
+        word = label.lower()
+        out += [(f"{label}-{v}", f"{word}v{v[0]}", f"{word}v{_number(v)}") for v in versions.split()]
+    return out
+
+
 def rules() -> list[tuple[str, str, str, int, float]]:
     """Label, keyword, pattern, priority (0 first) and confidence of every rule."""
-    out = []
+    out, names = [], _named()
+    labels = list(dict.fromkeys(label for label, _, _ in names))
     for form, (score, build) in FORMS.items():
-        for label, keyword, name in FAMILIES:
-            words = _spaced(label)
-            needed = {"tag": "spdx", "link": words.split()[0]}.get(form, keyword)
-            out.append((label, needed, build(name, words), len(out), score))
+        # Tags and links hold the identifier only, so one rule for each is enough.
+        entries = [(label, _spaced(label).split()[0], "") for label in labels] if form in ("tag", "link") else names
+        for label, keyword, name in entries:
+            out.append((label, "spdx" if form == "tag" else keyword, build(name, _spaced(label)), len(out), score))
     # A sentence is its own keyword, so its pattern runs only where it matches.
     return out + [(label, sentence, sentence, len(out) + i, 0.9) for i, (label, sentence) in enumerate(SENTENCES)]
 

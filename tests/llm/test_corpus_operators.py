@@ -252,7 +252,7 @@ def test_licence_rules_pass_their_prefilters():
 def test_licences_are_found_in_every_wording(spark):
     texts = {
         "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
-        "CC-BY-SA-4.0": "Creative Commons Attribution Share Alike",
+        "CC-BY-SA": "Creative Commons Attribution Share Alike",
         "MIT": "Expat License",
         "BSD-2-Clause": "FreeBSD license",
         "0BSD": "0BSD license",
@@ -262,6 +262,24 @@ def test_licences_are_found_in_every_wording(spark):
     assert {r["expected"]: r["labels"] for r in scan_licenses(docs).collect()} == {k: k for k in texts}
 
 
+def test_licence_labels_give_the_version_that_the_text_states(spark):
+    texts = {
+        "GNU Free Documentation License, Version 1.2": "GFDL-1.2",
+        "Creative Commons Attribution-ShareAlike 3.0": "CC-BY-SA-3.0",
+        "Apache License 1.0": "Apache-1.0,apache",
+        "The Apache License": "Apache,apache",
+        "GNU Lesser General Public License version 2": "LGPL-2.0",
+        "GPLv3": "GPL-3.0",
+        "licensed under GPL v2": "GPL-2.0",
+        "CC BY 2.5": "CC-BY-2.5,cc-by",
+        "see https://creativecommons.org/licenses/by-sa/4.0/": "CC-BY-SA-4.0",
+        "Mozilla Public License v. 2.0": "MPL-2.0",
+        "EUPL": "",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "text string, expected string")
+    assert {r["text"]: r["labels"] for r in scan_licenses(docs).collect()} == texts
+
+
 def test_licence_texts_are_found_without_their_names(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights"
     bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
