@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strumline import schemas
 from strumline.functions.ids import stable_uuid
-from strumline.functions.times import has_zone, iso_utc_text
+from strumline.functions.times import anonymous_filename, has_zone, iso_utc_text
 from strumline.session import prepare_session
 
 PROBS = "all_class_probabilities"
@@ -194,6 +194,14 @@ def load_events(lines: DataFrame) -> DataFrame:
     return first_delivery(typed_events(valid, keep=("message",)))
 
 
+def without_user_filenames(events: DataFrame) -> DataFrame:
+    """Replace every file name that is no bare capture time by the event's own, and tell in ``replaced``
+    which events had one."""
+    anonymous = F.coalesce(F.col("image_filename").rlike(r"\A[0-9]{4}(_[0-9]{2}){2}__[0-9]{2}(_[0-9]{2}){2}\z"), F.lit(False))
+    name = F.when(F.col("replaced"), anonymous_filename("image_capture_timestamp")).otherwise(F.col("image_filename"))
+    return events.withColumn("replaced", ~anonymous).withColumn("image_filename", name)
+
+
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that fail validation, with their errors."""
     return validate_log_lines(lines).where(~F.col("valid")).select(

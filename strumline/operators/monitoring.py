@@ -66,6 +66,41 @@ def rolling_drift(daily: DataFrame, threshold: float, days: int = 7) -> DataFram
     )
 
 
+#: What the service records of each picture, and how sure the model was.
+DRIFT_PROPERTIES = ("image_width_px", "image_height_px", "image_file_size_bytes", "num_channels", "confidence_score")
+
+
+def input_drift(events: DataFrame, properties: tuple[str, ...] = DRIFT_PROPERTIES) -> DataFrame:
+    """How far each property's distribution moved between a month and the one with events before it: the
+    largest difference, over all values v, of the shares of events whose property is at most v.
+
+    Events are first counted by value. The counts are sorted over all tasks, and summed within and
+    then across them, so a month of many values is not put into one task.
+    """
+    month = F.trunc(capture_day(), "month").alias("month")
+    value = lambda p: F.struct(F.lit(p).alias("property"), F.col(p).cast("double").alias("value"))
+    counts = events.select(month, F.inline(F.array(*map(value, properties)))).groupBy("month", "property", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(counts.where("value is not null"))
+    sizes = counts.groupBy("month", "property").agg(F.sum("n").alias("events"))  # a row per month and property
+    earlier = Window.partitionBy("property").orderBy("month")
+    pairs = sizes.select("*", *(F.lag(c).over(earlier).alias(f"previous_{c}") for c in ("month", "events"))).where("previous_month is not null")
+    now = counts.join(pairs.select("month", "property"), ["month", "property"]).select("month", "property", "value", "n", F.lit(0).alias("before"))
+    old = pairs.select("month", "property", F.col("previous_month").alias("_old"))
+    before = counts.withColumnRenamed("month", "_old").join(old, ["_old", "property"]).select("month", "property", "value", F.lit(0).alias("n"), F.col("n").alias("before"))
+    both = now.unionByName(before).groupBy("month", "property", "value").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+    placed = cut_lineage(both.repartitionByRange("month", "property", "value").withColumn("part", F.spark_partition_id()))
+
+    key = ["month", "property"]
+    sums = placed.groupBy(*key, "part").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+    ahead = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = sums.select(*key, "part", *(F.coalesce(F.sum(c).over(ahead), F.lit(0)).alias(f"{c}_ahead") for c in ("n", "before")))
+    within = Window.partitionBy(*key, "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    sofar = placed.select(*key, "part", *(F.sum(c).over(within).alias(c) for c in ("n", "before")))
+    share = lambda c, total: (F.col(c) + F.col(f"{c}_ahead")) / F.col(total)
+    apart = F.max(F.abs(share("n", "events") - share("before", "previous_events"))).alias("distance")
+    return sofar.join(ahead, [*key, "part"]).join(pairs, key).groupBy(*key, "events", "previous_events").agg(apart)
+
+
 def version_agreement(events: DataFrame) -> DataFrame:
     """How often each pair of model versions agrees on the images that both scored.
 

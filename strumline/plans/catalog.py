@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from strumline import schemas
 from strumline.functions.paths import stage_path as build_stage_path
 from strumline.operators import catalog as cat
-from strumline.session import cut_lineage, scratch_path
+from strumline.operators.moves import follow_moves
+from strumline.session import cut_lineage, prepare_session, scratch_path
 from strumline.sources.catalog import CatalogStore, read_catalog as read_catalog_path
 from strumline.sources.sinks import append_new_records
 from strumline.sources.tables import read_table, table_path
@@ -111,6 +112,15 @@ def delete_from_store(spark: SparkSession, requests: DataFrame, store: CatalogSt
     return report
 
 
+def sync_moved_files(spark: SparkSession, catalog: DataFrame, files: DataFrame, out: str | None = None) -> DataFrame:
+    """Bring a catalog up to date after images were moved between label folders by hand. ``out``, a new
+    folder, gets the whole catalog with the present paths and labels. Returns each row's status."""
+    path = out or scratch_path(prepare_session(spark), "synced-catalog")
+    followed = cut_lineage(follow_moves(catalog, files))
+    followed.drop("status").write.parquet(path)
+    return followed.where("path is not null").select("id", "status", "path", "label")
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog as typed records; an absent table reads as an empty frame."""
     return read_catalog_path(spark, table_path(data_dir, "image_catalog"))

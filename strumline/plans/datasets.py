@@ -108,6 +108,14 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.confusion(_labelled(spark, data_dir))
 
 
+def calibrate_confidence(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per evaluation run: how well the model's confidence matches its accuracy, and the temperature that
+    corrects it. The runs are stored in ``out``, a new folder."""
+    path = out or scratch_path(spark, "calibration")
+    ds.calibration(_labelled(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def compare_eval_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluation run: the images it fixed and broke against the run before it."""
     return ds.run_changes(read_table(spark, data_dir, "eval_scores"), _labelled(spark, data_dir))

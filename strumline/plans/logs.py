@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strumline import schemas
 from strumline.operators import events as ev
 from strumline.operators import monitoring as mon
-from strumline.session import scratch_path
+from strumline.session import cut_lineage, scratch_path
 from strumline.sources import sinks
 from strumline.sources.tables import read_table
 
@@ -52,6 +52,24 @@ def write_events(spark: SparkSession, data_dir: str, log_path: str | None = None
     return written.groupBy("day").agg(F.count_distinct("event_id").alias("events"))
 
 
+def clean_event_log(events: DataFrame, out: str) -> DataFrame:
+    """Write the events to a log in ``out``, a new folder, without the file names that users gave their
+    pictures. Returns the events whose name was replaced. No table or checkpoint holds an old name."""
+    cleaned = cut_lineage(ev.without_user_filenames(events))
+    sinks.append_new_events(cleaned.select(*schemas.EVENT_COLUMNS), out)
+    return cleaned.where("replaced").select("event_id", "image_filename")
+
+
+def remove_user_filenames(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the valid events into an event log that holds no file name given by a user."""
+    return clean_event_log(valid_events(spark, data_dir), out or scratch_path(spark, "clean-event-log"))
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pictures' properties and the model's confidence moved from month to month."""
+    return mon.input_drift(valid_events(spark, data_dir)).select("month", "property", "events", "previous_events", "distance")
+
+
 def confidence_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.confidence_metrics(valid_events(spark, data_dir))
 
