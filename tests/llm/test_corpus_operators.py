@@ -196,6 +196,13 @@ def test_mix_meets_targets(docs):
     assert order == sorted(order) and len(order) == sum(len(r["passes"]) for r in mixed)
 
 
+def test_mix_is_in_training_order(docs, rows):
+    first = [r["position"] for r in mix_sources(docs).collect()]
+    read = [p for p in first if p is not None]
+    assert len(first) == len(rows) and len(read) > 5
+    assert first == sorted(read) + [None] * (len(first) - len(read))
+
+
 def test_licences_suppress_contained_rules(spark):
     texts = {
         1: "Licensed under the Apache License, Version 2.0.",
