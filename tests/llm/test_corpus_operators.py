@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strumline.llm.contamination import find_benchmark_passages, remove_contaminated, remove_passages
 from strumline.llm.curriculum import curriculum, mix_sources
 from strumline.llm.licenses import GATES, rules, scan_licenses
-from strumline.llm.line_dedup import drop_repeated_lines, repeated_lines
+from strumline.llm.line_dedup import _candidates, _postings, drop_repeated_lines, repeated_lines
 from strumline.llm.near_duplicates import aligned_words, drop_near_duplicates, near_duplicate_classes
 from strumline.llm.quality_model import fit_quality_model, score_quality
 from strumline.llm.quality_rules import apply_quality_rules
@@ -118,6 +118,21 @@ def test_line_dedup_counts_every_match(spark, monkeypatch):
     assert {r["doc_id"]: r["removed"] for r in alone} == {r["doc_id"]: r["removed"] for r in got}
 
 
+def test_line_dedup_shuffles_prefix_words_once(spark):
+    rows = [(k, 10, k, [k % 5, 7]) for k in range(20)]
+    postings = _postings(spark.createDataFrame(rows, "id long, n int, sig long, prefix array<int>").localCheckpoint())
+    adaptive, broadcast = "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"
+    before = {name: spark.conf.get(name) for name in (adaptive, broadcast)}
+    spark.conf.set(adaptive, "false")
+    spark.conf.set(broadcast, "-1")
+    try:
+        plan = _candidates(postings, postings, 0.8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange" in plan
+
+
 def test_line_dedup_removes_whole_passages(spark):
     line = prose(20, 60)
     near = " ".join(line.split()[1:])
